@@ -42,7 +42,7 @@ def extended_json_timestamp(field_text: Column) -> Column:
     millis = F.from_json(inner, _NUMBER_LONG)["$numberLong"]
     is_object = F.ltrim(field_text).startswith("{")
     from_text = parse_iso_timestamp(inner)
-    from_millis = F.timestamp_millis(F.try_cast(millis, "bigint"))
+    from_millis = F.timestamp_millis(millis.try_cast("bigint"))
     return F.when(
         is_object,
         F.when(F.ltrim(inner).startswith("{"), from_millis).otherwise(from_text),
@@ -57,4 +57,4 @@ def json_boolean(field_text: Column) -> Column:
 
 def json_integer(field_text: Column) -> Column:
     """Integer from a JSON number or a numeric string (``"15"``); otherwise NULL."""
-    return F.try_cast(F.trim(field_text), "int")
+    return F.trim(field_text).try_cast("int")

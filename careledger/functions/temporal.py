@@ -63,7 +63,7 @@ def parse_iso_timestamp(s: Column) -> Column:
 
 def parse_iso_date(s: Column) -> Column:
     """``YYYY-MM-DD`` or ``YYYYMMDD`` text to a date; NULL for any other text or an impossible day."""
-    return F.when(s.rlike(_DATE_SHAPE), F.try_to_date(_canonical_date(s), F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(_DATE_SHAPE), F.try_to_date(_canonical_date(s), "yyyy-MM-dd"))
 
 
 def month_start(c: Column) -> Column:

@@ -15,7 +15,7 @@ def strict_boolean(c: Column) -> Column:
 
 def typed_decimal(c: Column, precision: int = 12, scale: int = 2) -> Column:
     """Decimal text to ``decimal(precision, scale)``; NULL when malformed or too large."""
-    return F.when(c.rlike(_DECIMAL_SHAPE), F.try_cast(F.trim(c), f"decimal({precision},{scale})"))
+    return F.when(c.rlike(_DECIMAL_SHAPE), F.trim(c).try_cast(f"decimal({precision},{scale})"))
 
 
 def surrogate_key(*parts: Column, null_token: str | None = None) -> Column:

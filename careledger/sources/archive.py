@@ -81,7 +81,7 @@ def path_date(file_path: Column) -> Column:
     """The snapshot date after ``date=`` in an archive path's third segment."""
     return F.try_to_date(
         F.regexp_extract(F.split(file_path, "/").getItem(2), r"^date=(\d{4}-\d{2}-\d{2})$", 1),
-        F.lit("yyyy-MM-dd"),
+        "yyyy-MM-dd",
     )
 
 
