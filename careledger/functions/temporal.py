@@ -20,50 +20,29 @@ _TIMESTAMP_SHAPE = rf"^{_DATE}(?:[T ]{_TIME}{_ZONE}?)?$"
 _DATE_SHAPE = rf"^{_DATE}$"
 
 
-def _canonical_date(s: Column) -> Column:
-    digits = F.regexp_replace(F.regexp_extract(s, rf"^({_DATE})", 1), "-", "")
-    return F.concat_ws(
-        "-", F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2)
-    )
-
-
 def parse_iso_timestamp(s: Column) -> Column:
     """ISO-8601 text to a UTC timestamp; NULL when the text is not ISO-8601.
 
     Accepts a date alone, a date and time separated by ``T`` or a space, an
-    optional fraction and an optional zone (``Z``, ``+05:00``, ``-0500``).  A
-    zone-less value is UTC.  Impossible calendar values give NULL.
+    optional fraction (``.`` or ``,``) and an optional zone (``Z``, ``+05``,
+    ``+05:00``, ``-0500``); basic forms (``20260105T101530Z``) too.  A
+    zone-less value is read in the session zone, which the warehouse sets to
+    UTC.  Impossible calendar values give NULL.
+
+    The shape is checked first; the text is then rewritten to the extended
+    form by a chain of replacements, each applied once, and cast natively.
     """
-    rest = F.regexp_extract(s, rf"^{_DATE}[T ]?(.*)$", 1)
-    hms = F.rpad(F.regexp_replace(F.regexp_extract(rest, r"^([\d:]+)", 1), ":", ""), 6, "0")
-    frac = F.substring(F.regexp_extract(rest, r"^[\d:]+[.,](\d+)", 1), 1, 6)
-    zone = F.regexp_extract(rest, r"(Z|[+-][\d:]+)$", 1)
-    zone_digits = F.rpad(F.regexp_replace(zone, r"[+:-]", ""), 4, "0")
-    offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(
-        F.concat(
-            F.substring(zone, 1, 1),
-            F.substring(zone_digits, 1, 2),
-            F.lit(":"),
-            F.substring(zone_digits, 3, 2),
-        )
-    )
-    canonical = F.concat(
-        _canonical_date(s),
-        F.lit("T"),
-        F.substring(hms, 1, 2),
-        F.lit(":"),
-        F.substring(hms, 3, 2),
-        F.lit(":"),
-        F.substring(hms, 5, 2),
-        F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-        offset,
-    )
-    return F.when(s.rlike(_TIMESTAMP_SHAPE), F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")))
+    x = F.regexp_replace(s, r"^(\d{4})(\d{2})(\d{2})", "$1-$2-$3")
+    x = F.regexp_replace(x, r"^(.{10}[T ])(\d{2})(\d{2})(\d{2})", "$1$2:$3:$4")
+    x = F.regexp_replace(x, r"^(.{10}[T ])(\d{2})(\d{2})(?![\d:])", "$1$2:$3")
+    x = F.regexp_replace(x, r",(\d)", ".$1")
+    return F.when(s.rlike(_TIMESTAMP_SHAPE), x.try_cast("timestamp"))
 
 
 def parse_iso_date(s: Column) -> Column:
     """``YYYY-MM-DD`` or ``YYYYMMDD`` text to a date; NULL for any other text or an impossible day."""
-    return F.when(s.rlike(_DATE_SHAPE), F.try_to_date(_canonical_date(s), "yyyy-MM-dd"))
+    extended = F.regexp_replace(s, r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3")
+    return F.when(s.rlike(_DATE_SHAPE), extended.try_cast("date"))
 
 
 def month_start(c: Column) -> Column:

@@ -2,52 +2,92 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from careledger.operators import staging
 
+# The twelve staging models, in build order.
+MODEL_NAMES = (
+    "customers",
+    "providers",
+    "patients",
+    "programs",
+    "enrollments",
+    "consents",
+    "timer_sessions",
+    "device_orders",
+    "coordinator_notes",
+    "vob_files",
+    "billing_exports",
+    "customer_roster_uploads",
+)
+
 
-@dataclass
 class Staging:
-    """The twelve staging DataFrames of one warehouse build."""
-
-    customers: DataFrame
-    providers: DataFrame
-    patients: DataFrame
-    programs: DataFrame
-    enrollments: DataFrame
-    consents: DataFrame
-    timer_sessions: DataFrame
-    device_orders: DataFrame
-    coordinator_notes: DataFrame
-    vob_files: DataFrame
-    billing_exports: DataFrame
-    customer_roster_uploads: DataFrame
+    """The twelve staging DataFrames of one warehouse build.
+
+    Each model is given as a DataFrame or as a function returning one; a
+    function runs the first time its model is used, so a job that needs only
+    document models never builds the feed tables.
+    """
+
+    def __init__(self, **models: DataFrame | Callable[[], DataFrame]):
+        missing = set(MODEL_NAMES) - set(models)
+        if missing:
+            raise TypeError(f"missing staging models: {sorted(missing)}")
+        self._models = dict(models)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        models = self.__dict__.get("_models")
+        if models is None or name not in models:
+            raise AttributeError(name)
+        value = models[name]
+        if callable(value) and not isinstance(value, DataFrame):
+            value = value()
+            models[name] = value
+        return value
 
     @classmethod
-    def from_raw(cls, raw_docs: DataFrame, raw_vob: DataFrame, raw_billing: DataFrame, raw_roster: DataFrame) -> "Staging":
-        """Stage the raw document table and the three raw feed tables."""
+    def from_raw(
+        cls,
+        raw_docs: DataFrame | Callable[[], DataFrame],
+        raw_vob: DataFrame | Callable[[], DataFrame],
+        raw_billing: DataFrame | Callable[[], DataFrame],
+        raw_roster: DataFrame | Callable[[], DataFrame],
+    ) -> "Staging":
+        """Stage the raw document table and the three raw feed tables, each given or built on first use."""
+
+        def resolved(value):
+            return value() if callable(value) and not isinstance(value, DataFrame) else value
+
+        docs: list[DataFrame] = []
+
+        def raw() -> DataFrame:
+            if not docs:
+                docs.append(resolved(raw_docs))
+            return docs[0]
+
         return cls(
-            customers=staging.stg_customers(raw_docs),
-            providers=staging.stg_providers(raw_docs),
-            patients=staging.stg_patients(raw_docs),
-            programs=staging.stg_programs(raw_docs),
-            enrollments=staging.stg_enrollments(raw_docs),
-            consents=staging.stg_consents(raw_docs),
-            timer_sessions=staging.stg_timer_sessions(raw_docs),
-            device_orders=staging.stg_device_orders(raw_docs),
-            coordinator_notes=staging.stg_coordinator_notes(raw_docs),
-            vob_files=staging.stg_vob_files(raw_vob),
-            billing_exports=staging.stg_billing_exports(raw_billing),
-            customer_roster_uploads=staging.stg_customer_roster_uploads(raw_roster),
+            customers=lambda: staging.stg_customers(raw()),
+            providers=lambda: staging.stg_providers(raw()),
+            patients=lambda: staging.stg_patients(raw()),
+            programs=lambda: staging.stg_programs(raw()),
+            enrollments=lambda: staging.stg_enrollments(raw()),
+            consents=lambda: staging.stg_consents(raw()),
+            timer_sessions=lambda: staging.stg_timer_sessions(raw()),
+            device_orders=lambda: staging.stg_device_orders(raw()),
+            coordinator_notes=lambda: staging.stg_coordinator_notes(raw()),
+            vob_files=lambda: staging.stg_vob_files(resolved(raw_vob)),
+            billing_exports=lambda: staging.stg_billing_exports(resolved(raw_billing)),
+            customer_roster_uploads=lambda: staging.stg_customer_roster_uploads(resolved(raw_roster)),
         )
 
     def tables(self) -> dict[str, DataFrame]:
         """Published name -> DataFrame, in build order."""
-        return {f"stg_{f.name}": getattr(self, f.name) for f in fields(self)}
+        return {f"stg_{name}": getattr(self, name) for name in MODEL_NAMES}
 
     def map(self, fn) -> "Staging":
         """A copy with ``fn`` applied to every DataFrame (for example to persist them)."""
-        return Staging(**{f.name: fn(getattr(self, f.name)) for f in fields(self)})
+        return Staging(**{name: fn(getattr(self, name)) for name in MODEL_NAMES})

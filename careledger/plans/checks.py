@@ -240,7 +240,7 @@ def run_suite(wh) -> DataFrame:
     Columns: ``model, column_name, test_name, failures, status`` (PASS when
     no row fails).  A NULL passes accepted-value and relationship checks.
     """
-    tables: dict[str, DataFrame] = {
+    models: dict[str, DataFrame] = {
         **wh.stg.tables(),
         "mart_patient_month": wh.patient_month,
         "mart_enrollment_funnel": wh.enrollment_funnel,
@@ -248,6 +248,9 @@ def run_suite(wh) -> DataFrame:
         "mart_customer_performance": wh.customer_performance,
         "mart_data_quality_issues": wh.data_quality_issues,
     }
+    # Checks run against built tables, as they would after a warehouse build:
+    # each model is computed once, and every check plan starts from its table.
+    tables = {name: wh.materialize(f"checked/{name}", df) for name, df in models.items()}
     parts: list[DataFrame] = []
     for model, columns in DECLARED.items():
         df = tables[model]

@@ -27,8 +27,13 @@ def sources(spark: SparkSession, folder: str) -> Sources:
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The lazy warehouse plan over the source tables in ``folder``."""
-    return Warehouse(sources(spark, folder))
+    """The warehouse over the source tables in ``folder``.
+
+    Shared intermediate tables are written under the cluster's checkpoint
+    folder when one is set; otherwise the plan stays fully lazy.
+    """
+    store = _root(spark, None, "work") if checkpoint_dir(spark) else None
+    return Warehouse(sources(spark, folder), store=store)
 
 
 def _root(spark: SparkSession, root: str | None, purpose: str) -> str:

@@ -52,11 +52,29 @@ class Sources:
 
 
 class Warehouse:
-    """Lazy plan of the whole warehouse over one set of sources."""
+    """Plan of the whole warehouse over one set of sources.
+
+    With a ``store`` folder, the tables many models share -- the raw document
+    table (partitioned by collection), the raw feed tables and the
+    patient-month mart -- are written there once, when first used, and read
+    back.  That cuts their lineage, so each staging model reads only its own
+    collection's partition instead of re-parsing every archive line, and a
+    lost executor costs a re-read instead of a replay.  Without a store every
+    attribute stays lazy.
+    """
 
-    def __init__(self, sources: Sources, run_time: dt.datetime = DEFAULT_RUN_TIME):
+    def __init__(self, sources: Sources, run_time: dt.datetime = DEFAULT_RUN_TIME, store: str | None = None):
         self.sources = sources
         self.run_time = run_time
+        self.store = store.rstrip("/") if store else None
+
+    def materialize(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as Parquet under the store and return the table read back (``df`` itself without a store)."""
+        if self.store is None:
+            return df
+        path = f"{self.store}/{name}"
+        _write(df, path, partition_by)
+        return df.sparkSession.read.parquet(path)
 
     # -- archive loader -------------------------------------------------------
 
@@ -70,7 +88,8 @@ class Warehouse:
 
     @cached_property
     def raw_docs(self) -> DataFrame:
-        return archive.replay(self.sources.lines, self.archive_files)
+        docs = archive.replay(self.sources.lines, self.archive_files)
+        return self.materialize("raw_documents", docs, ["source_collection"]).select(*archive.RAW_COLUMNS)
 
     # -- feed loader ----------------------------------------------------------
 
@@ -83,7 +102,8 @@ class Warehouse:
         return feeds.file_outcomes(self.feed_files)
 
     def raw_feed(self, spec: feeds.FeedSpec) -> DataFrame:
-        return feeds.upsert(spec, self.sources.feed_records()[spec.name], self.feed_outcomes)
+        rows = feeds.upsert(spec, self.sources.feed_records()[spec.name], self.feed_outcomes)
+        return self.materialize(spec.table_name, rows)
 
     @cached_property
     def raw_vob(self) -> DataFrame:
@@ -142,11 +162,11 @@ class Warehouse:
 
     @cached_property
     def stg(self) -> Staging:
-        return Staging.from_raw(self.raw_docs, self.raw_vob, self.raw_billing, self.raw_roster)
+        return Staging.from_raw(lambda: self.raw_docs, lambda: self.raw_vob, lambda: self.raw_billing, lambda: self.raw_roster)
 
     @cached_property
     def patient_month(self) -> DataFrame:
-        return marts.mart_patient_month(self.stg)
+        return self.materialize("mart_patient_month", marts.mart_patient_month(self.stg))
 
     @cached_property
     def enrollment_funnel(self) -> DataFrame:
