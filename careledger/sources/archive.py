@@ -65,9 +65,15 @@ _ENVELOPE = T.StructType(
         T.StructField("_corrupt", T.StringType()),
     ]
 )
-# Python-style white space: a line made only of these is blank and skipped.
-_BLANK = r"(?U)^[\s\x{1c}-\x{1f}]*$"
-_EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+# White space a line may carry around its envelope: the characters Python's
+# str.strip removes (tab, line feed, vertical tab, form feed, carriage return,
+# the four information separators, space, next line, no-break space and the
+# Unicode space separators).  A line made only of these is blank and skipped.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 LINE_SCHEMA = "file_path string, line_number int, line string"
 
@@ -96,13 +102,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     env = F.from_json(
         F.col("line"), _ENVELOPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
     )
-    trimmed = F.regexp_replace(F.col("line"), _EDGE_SPACE, "")
+    trimmed = F.btrim(F.col("line"), F.lit(WHITE_SPACE))
     parsed = lines.select(
         "file_path",
         "line_number",
         path_collection(F.col("file_path")).alias("collection"),
         path_date(F.col("file_path")).alias("archive_date"),
-        F.col("line").rlike(_BLANK).alias("is_blank"),
+        (trimmed == "").alias("is_blank"),
         (env["_corrupt"].isNull() & trimmed.startswith("{") & trimmed.endswith("}")).alias("is_object"),
         env["source_id"].alias("source_id"),
         env["source_collection"].alias("source_collection"),
@@ -226,9 +232,17 @@ def _file_order():
     return Window.orderBy("file_path")
 
 
-def first_failed_path(files: DataFrame) -> Column:
-    """Scalar subquery: the first file in load order with a bad line, or NULL."""
-    return files.where(F.col("first_error_line").isNotNull()).select(F.min("file_path")).scalar()
+def first_failed_path(files: DataFrame) -> str | None:
+    """The first file in load order with a bad line, or None when every file is good.
+
+    One value reaches the driver; as a literal it lets later filters on
+    ``file_path`` reach the Parquet scan.
+    """
+    return files.where(F.col("first_error_line").isNotNull()).agg(F.min("file_path")).first()[0]
+
+
+def _before(stop: str | None) -> Column:
+    return F.lit(True) if stop is None else F.col("file_path") < F.lit(stop)
 
 
 def file_outcomes(files: DataFrame) -> DataFrame:
@@ -237,9 +251,9 @@ def file_outcomes(files: DataFrame) -> DataFrame:
     Files after the first failed file are not attempted and are left out.
     """
     stop = first_failed_path(files)
-    status = F.when(stop.isNull() | (F.col("file_path") < stop), F.lit("LOADED")).when(
-        F.col("file_path") == stop, F.lit("FAILED")
-    )
+    status = F.when(_before(stop), F.lit("LOADED"))
+    if stop is not None:
+        status = status.when(F.col("file_path") == F.lit(stop), F.lit("FAILED"))
     return files.withColumn("status", status).where(F.col("status").isNotNull())
 
 
@@ -255,9 +269,8 @@ def replay(lines: DataFrame, files: DataFrame | None = None, base: DataFrame | N
         files = summarize_files(lines)
     stop = first_failed_path(files)
     applied = (
-        parse_lines(lines)
+        parse_lines(lines.where(_before(stop)))
         .where(~F.col("is_blank") & F.col("reason").isNull())
-        .where(stop.isNull() | (F.col("file_path") < stop))
         .select(
             "source_collection",
             "source_id",
