@@ -398,10 +398,7 @@ def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
     """
     base = root.rstrip("/")
     files = (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", "*.jsonl")
-        .option("recursiveFileLookup", "true")
-        .text(f"{base}/mongo")
+        spark.read.text(f"{base}/mongo", wholetext=True, pathGlobFilter="*.jsonl", recursiveFileLookup=True)
         .select(F.col("_metadata.file_path").alias("abs_path"), F.col("value"))
     )
     rel = F.regexp_extract(F.col("abs_path"), r"(mongo/[^/]+/[^/]+/[^/]+)$", 1)
