@@ -1 +1,8 @@
-"""Streaming variants of the ingest."""
+"""No streaming jobs.
+
+Documents arrive as dated snapshot files and feeds as CSV files, and the
+warehouse loads them in batches: a daily run applies one snapshot date on top
+of the current raw table (:func:`careledger.sources.archive.incremental_load`)
+and late data is picked up by the next full rebuild.  There are no watermarks,
+event-time windows or stateful stream operators to express.
+"""
