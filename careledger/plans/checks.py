@@ -240,9 +240,7 @@ def run_suite(wh) -> DataFrame:
     Columns: ``model, column_name, test_name, failures, status`` (PASS when
     no row fails).  A NULL passes accepted-value and relationship checks.
     """
-    models: dict[str, DataFrame] = {
-        **wh.stg.tables(),
-        "mart_patient_month": wh.patient_month,
+    marts = {
         "mart_enrollment_funnel": wh.enrollment_funnel,
         "mart_billable_activity": wh.billable_activity,
         "mart_customer_performance": wh.customer_performance,
@@ -250,7 +248,13 @@ def run_suite(wh) -> DataFrame:
     }
     # Checks run against built tables, as they would after a warehouse build:
     # each model is computed once, and every check plan starts from its table.
-    tables = {name: wh.materialize(f"checked/{name}", df) for name, df in models.items()}
+    # Staging models and the patient-month mart are already written by the
+    # warehouse when it has a store.
+    tables: dict[str, DataFrame] = {
+        **wh.stg.tables(),
+        "mart_patient_month": wh.patient_month,
+        **{name: wh.materialize(f"checked/{name}", df) for name, df in marts.items()},
+    }
     parts: list[DataFrame] = []
     for model, columns in DECLARED.items():
         df = tables[model]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from careledger.operators import marts, quality, reports
 from careledger.operators.latest import latest_consent, latest_device_order, latest_enrollment
-from careledger.operators.layers import Staging
+from careledger.operators.layers import MODEL_NAMES, Staging
 from careledger.operators.measures import monthly_activity, monthly_billing, observed_months
 from careledger.sources import archive, audit, feeds
 
@@ -162,7 +162,18 @@ class Warehouse:
 
     @cached_property
     def stg(self) -> Staging:
-        return Staging.from_raw(lambda: self.raw_docs, lambda: self.raw_vob, lambda: self.raw_billing, lambda: self.raw_roster)
+        """Staging models, each written to the store the first time it is used.
+
+        Rules and checks filter on staged columns; over a written table those
+        filters read columns instead of re-parsing documents in a pushed-down
+        Filter.
+        """
+        plans = Staging.from_raw(lambda: self.raw_docs, lambda: self.raw_vob, lambda: self.raw_billing, lambda: self.raw_roster)
+
+        def model(name: str):
+            return lambda: self.materialize(f"stg_{name}", getattr(plans, name))
+
+        return Staging(**{name: model(name) for name in MODEL_NAMES})
 
     @cached_property
     def patient_month(self) -> DataFrame:

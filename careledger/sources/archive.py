@@ -155,11 +155,13 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     Blank lines are never reported.  A file with a row here is a file the
     loader fails.
     """
+    # Copies of one line share its reason.  Filtering after the aggregate keeps
+    # the parse from being copied into a Filter and run twice.
     return (
         parse_lines(lines)
+        .groupBy("file_path", "line_number")
+        .agg(F.max("reason").alias("reason"))
         .where(F.col("reason").isNotNull())
-        .select("file_path", "line_number", "reason")
-        .dropDuplicates(["file_path", "line_number"])
     )
 
 
@@ -268,12 +270,16 @@ def replay(lines: DataFrame, files: DataFrame | None = None, base: DataFrame | N
     if files is None:
         files = summarize_files(lines)
     stop = first_failed_path(files)
-    applied = (
-        parse_lines(lines.where(_before(stop)))
-        .where(~F.col("is_blank") & F.col("reason").isNull())
-        .select(
-            "source_collection",
-            "source_id",
+    # Blank and rejected lines carry a NULL version, which max ignores.  Not
+    # filtering them out keeps Catalyst from copying the parse into a Filter
+    # below it, which would parse every line twice.
+    parsed = parse_lines(lines.where(_before(stop)))
+    good = ~F.col("is_blank") & F.col("reason").isNull()
+    applied = parsed.select(
+        "source_collection",
+        "source_id",
+        F.when(
+            good,
             F.struct(
                 F.lit(1).alias("generation"),
                 "file_path",
@@ -281,8 +287,8 @@ def replay(lines: DataFrame, files: DataFrame | None = None, base: DataFrame | N
                 "extracted_at",
                 "source_updated_at",
                 "raw_doc",
-            ).alias("version"),
-        )
+            ),
+        ).alias("version"),
     )
     if base is not None:
         applied = base.select(
@@ -297,7 +303,7 @@ def replay(lines: DataFrame, files: DataFrame | None = None, base: DataFrame | N
                 "raw_doc",
             ).alias("version"),
         ).unionByName(applied)
-    latest = applied.groupBy("source_collection", "source_id").agg(F.max("version").alias("v"))
+    latest = applied.groupBy("source_collection", "source_id").agg(F.max("version").alias("v")).where(F.col("v").isNotNull())
     return latest.select(
         "source_collection",
         "source_id",
