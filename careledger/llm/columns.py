@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,7 +49,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``most`` bytes of text; a longer text is a range of its own."""
-    lengths = np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0), np.int64)
+    lengths = np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64)
     ends = np.cumsum(lengths)
     first = 0
     while first < len(lengths):

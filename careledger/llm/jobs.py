@@ -6,10 +6,11 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.llm import bpe, language, simhash, token_counts
+from careledger.llm import bpe, language, licenses, neighbours, simhash, token_counts, toxicity
 from careledger.llm.columns import in_fold
 
 
@@ -30,7 +31,7 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_folder: str |
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = [hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in batch["token_ids"]]
-            counts = pa.compute.list_value_length(batch["token_ids"]).cast(pa.int64())
+            counts = pc.list_value_length(batch["token_ids"]).cast(pa.int64())
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": counts, "ids_sha256": pa.array(ids), "decoded": batch["decoded"]})
 
     rows = decoded.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded binary")
@@ -56,3 +57,29 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     grouped = simhash.near_duplicates(_table(spark, folder, "documents"), F.col("doc_id"), shingle=3, distance=3)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return grouped.select(F.col("key").alias("doc_id"), digits.alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def _toxicity_labels(spark: SparkSession, folder: str, documents: DataFrame) -> DataFrame:
+    """The texts of ``documents`` that have a toxicity label."""
+    labels = _table(spark, folder, "labels").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return documents.select("doc_id", "text").join(labels, "doc_id").select("doc_id", "text", "toxic")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of two thirds of them."""
+    documents = _table(spark, folder, "documents")
+    held_out = in_fold(F.col("doc_id"), 3, 1)
+    model = toxicity.learn(_toxicity_labels(spark, folder, documents.where(~held_out)))
+    scored = toxicity.score(documents.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names."""
+    found = licenses.scan(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
