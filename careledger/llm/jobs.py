@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.llm import bpe, language, licenses, neighbours, simhash, token_counts, toxicity
+from careledger.llm import bpe, language, licenses, lines, neighbours, simhash, token_counts, toxicity
 from careledger.llm.columns import in_fold
 
 
@@ -83,3 +83,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that every document names."""
     found = licenses.scan(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its repeated lines taken out."""
+    shortened = lines.without_repeated_lines(_table(spark, folder, "documents"))
+    return shortened.select("doc_id", "text", "lines_removed")
