@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.llm import bpe, language, licenses, lines, neighbours, simhash, token_counts, toxicity
+from careledger.llm import bpe, contamination, language, licenses, lines, neighbours, simhash, token_counts, toxicity
 from careledger.llm.columns import in_fold
 
 
@@ -89,3 +89,40 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document with its repeated lines taken out."""
     shortened = lines.without_repeated_lines(_table(spark, folder, "documents"))
     return shortened.select("doc_id", "text", "lines_removed")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents hold."""
+    return contamination.passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+# Stages of the corpus pipeline: each takes the documents kept so far.
+
+
+def keep_clean(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """The documents that are not toxic, by a model learned from all labels."""
+    return toxicity.without_toxic(documents, toxicity.learn(_toxicity_labels(spark, folder, documents)))
+
+
+def drop_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """The documents without lines that an earlier document has; their length is counted anew."""
+    shortened = lines.without_repeated_lines(documents).withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return shortened.select(documents.columns)
+
+
+def keep_one_of_each(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    return simhash.keep_first(documents, shingle=3, distance=3)
+
+
+def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """The documents that hold no benchmark item."""
+    return contamination.without_passages(documents, _table(spark, folder, "benchmark"))
+
+
+def encode_for_training(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """The documents' ids and tokens, checked to decode to the text they came from."""
+    ranks = bpe.read_ranks(bpe.ranks_path())
+    decoded = bpe.decode(bpe.encode(documents.select("doc_id", "text"), ranks), ranks)
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("round_trip"))
