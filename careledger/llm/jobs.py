@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.llm import bpe, contamination, language, licenses, lines, neighbours, simhash, token_counts, toxicity
+from careledger.llm import bpe, contamination, language, licenses, lines, neighbours, ngram_model, simhash, token_counts, toxicity
 from careledger.llm.columns import in_fold
+from careledger.session import checkpoint_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,6 +97,15 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return contamination.passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is by a word-pair model of six sevenths of them."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    model = ngram_model.learn(documents.where(~held_out), checkpoint_dir(spark))
+    scored = ngram_model.score(documents.withColumn("held_out", held_out), model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 # Stages of the corpus pipeline: each takes the documents kept so far.
 
 
