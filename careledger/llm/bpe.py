@@ -41,7 +41,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _WORD = regex.compile(r"\s?\S+|\s+(?!\S)")
 _SPACED_OUT = re.compile(r"\s\s|\s\Z|\0")
-_BREAK = b"\xff"  # never part of UTF-8 text
+_BREAK, _NULL = b"\xff", b"\xfe"  # never part of UTF-8 text
+PACKED_BYTES = 1 << 20
 CHUNK_DOCUMENTS = 4096
 WORD_LISTS = 64  # lists of words that a chunk sends out
 
@@ -86,14 +87,15 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", id
         _encode_words(shared), "chunk long, words binary, ids binary"
     )
     others = [F.col(f"`{c}`") for c in kept.columns if c != text]
-    packed = kept.select(chunk.alias("chunk"), F.struct(*others or [F.lit(0).alias("none")]).alias("row"), F.col(text).alias("text"))
-    packed = packed.mapInArrow(_pack_texts, schema_with(packed.drop("text"), "text binary"))
-    row_type = packed.schema["row"].dataType
-    both = encoded.select("chunk", F.lit(0).alias("kind"), "words", "ids", F.lit(None).cast(row_type).alias("row")).unionByName(
-        packed.select("chunk", F.lit(1).alias("kind"), F.col("text").alias("words"), F.lit(None).cast("binary").alias("ids"), "row")
+    rows = kept.select(chunk.alias("chunk"), F.struct(*others or [F.lit(0).alias("none")]).alias("row"), F.col(text).alias("text"))
+    row_type = rows.schema["row"].dataType.simpleString()
+    packed = rows.mapInArrow(_pack_texts, f"chunk long, rows array<{row_type}>, texts binary")
+    none = F.lit(None)
+    both = encoded.select("chunk", F.lit(0).alias("kind"), "words", "ids", none.cast(f"array<{row_type}>").alias("rows")).union(
+        packed.select("chunk", F.lit(1), "texts", none.cast("binary"), "rows")
     )
     out = both.repartition("chunk").sortWithinPartitions("chunk", "kind").mapInArrow(
-        _assemble, f"row {row_type.simpleString()}, text string, token_ids array<int>"
+        _assemble, f"row {row_type}, text string, token_ids array<int>"
     )
     fields = [F.col("text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in kept.columns]
     return out.select(*fields, "token_ids")
@@ -152,11 +154,22 @@ def _encode_words(ranks):
 
 
 def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress texts before they are shuffled; null stays null."""
-    packer = zstandard.ZstdCompressor(level=1)
+    """Runs of documents of one chunk, with their texts compressed together for the shuffle."""
+    packer = zstandard.ZstdCompressor()
     for batch in batches:
-        texts = [None if not x.is_valid else packer.compress(x.as_buffer()) for x in batch["text"]]
-        yield pa.record_batch({"chunk": batch["chunk"], "row": batch["row"], "text": pa.array(texts, pa.binary())})
+        chunks = batch["chunk"].to_numpy()
+        starts, texts, packed, size = [0], [], [], 0
+        for place, text in enumerate(batch["text"]):
+            if texts and (chunks[place] != chunks[place - 1] or size > PACKED_BYTES):
+                packed.append(packer.compress(_BREAK.join(texts)))
+                starts.append(place)
+                texts, size = [], 0
+            texts.append(text.as_buffer().to_pybytes() if text.is_valid else _NULL)
+            size += len(texts[-1])
+        if texts:
+            packed.append(packer.compress(_BREAK.join(texts)))
+            rows = pa.ListArray.from_arrays(pa.array([*starts, len(batch)], pa.int32()), batch["row"])
+            yield pa.record_batch({"chunk": pa.array(chunks[starts]), "rows": rows, "texts": pa.array(packed, pa.binary())})
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,34 +177,19 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reader = zstandard.ZstdDecompressor()
     current, ids = None, {}
     for batch in batches:
-        kinds = batch["kind"].to_numpy()
-        rows, texts, tokens, size = [], [], [], 0
-        for i, (chunk, kind) in enumerate(zip(batch["chunk"].to_pylist(), kinds, strict=True)):
+        for i, (chunk, kind) in enumerate(zip(batch["chunk"].to_pylist(), batch["kind"].to_pylist(), strict=True)):
             if chunk != current:
                 current, ids = chunk, {}
-            packed = batch["words"][i].as_py()
+            parts = reader.decompress(batch["words"][i].as_buffer()).split(_BREAK)
             if kind == 0:
-                words = reader.decompress(packed).split(_BREAK)
-                raw = reader.decompress(batch["ids"][i].as_py())
-                ends = np.cumsum(np.frombuffer(raw, np.uint32, len(words)), dtype=np.int64) * 4 + 4 * len(words)
-                starts = itertools.chain((4 * len(words),), ends.tolist())
-                ids.update(zip(map(bytes.decode, words), (raw[a:b] for a, b in zip(starts, ends.tolist(), strict=False)), strict=True))
+                raw = reader.decompress(batch["ids"][i].as_buffer())
+                ends = (np.cumsum(np.frombuffer(raw, np.uint32, len(parts)), dtype=np.int64) * 4 + 4 * len(parts)).tolist()
+                starts = itertools.chain((4 * len(parts),), ends)
+                ids.update(zip(map(bytes.decode, parts), (raw[a:b] for a, b in zip(starts, ends, strict=False)), strict=True))
                 continue
-            text = None if packed is None else reader.decompress(packed).decode()
-            found = b"".join(map(ids.__getitem__, cut(text or "")))
-            rows.append(i)
-            texts.append(text)
-            tokens.append(np.frombuffer(found, np.int32))
-            size += len(found)
-            if size > 16 << 20:
-                yield _documents(batch, rows, texts, tokens)
-                rows, texts, tokens, size = [], [], [], 0
-        if rows:
-            yield _documents(batch, rows, texts, tokens)
-
-
-def _documents(batch: pa.RecordBatch, rows: list[int], texts: list[str | None], tokens: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch({"row": batch["row"].take(pa.array(rows)), "text": pa.array(texts, pa.string()), "token_ids": _lists(tokens)})
+            texts = [None if x == _NULL else x.decode() for x in parts]
+            tokens = [np.frombuffer(b"".join(map(ids.__getitem__, cut(x or ""))), np.int32) for x in texts]
+            yield pa.record_batch({"row": batch["rows"][i].values, "text": pa.array(texts, pa.string()), "token_ids": _lists(tokens)})
 
 
 def _lists(tokens: list[np.ndarray]) -> pa.ListArray:
@@ -199,19 +197,38 @@ def _lists(tokens: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(tokens) if tokens else np.zeros(0, np.int32)))
 
 
+class TokenBytes:
+    """The table of token bytes, laid end to end."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.lengths = np.array([len(x) for x in tokens], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def join(self, ids: np.ndarray) -> bytes:
+        """The bytes that ids stand for."""
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        shift = np.repeat(self.starts[ids] - ends + lengths, lengths)
+        return self.bytes[shift + np.arange(len(shift))].tobytes()
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with ``decoded`` (binary): the bytes its ``token_ids`` stand for.
 
     Each id is looked up in the table of token bytes.  Null ids give null; an
-    id outside the vocabulary fails the job.
+    id outside the vocabulary fails the job.  A column named ``decoded`` is
+    replaced.
     """
-    table = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = table.value
+        table = TokenBytes(shared.value)
         for batch in batches:
-            column = batch["token_ids"]
-            out = [None if not x.is_valid else b"".join(map(token_bytes.__getitem__, x.values.to_numpy().tolist())) for x in column]
+            out = [table.join(x.values.to_numpy()) if x.is_valid else None for x in batch["token_ids"]]
             yield batch.append_column("decoded", pa.array(out, pa.binary()))
 
     kept = encoded.drop("decoded")

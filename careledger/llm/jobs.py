@@ -6,7 +6,6 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,17 +25,21 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_folder: str |
     library, shows whether a corpus was encoded the same way.
     """
     ranks = bpe.read_ranks(bpe.ranks_path(tokenizer_folder))
-    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
-    decoded = bpe.decode(encoded.drop("text"), ranks)
+    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+    shared = spark.sparkContext.broadcast(ranks)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = bpe.TokenBytes(shared.value)
         for batch in batches:
-            ids = [hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in batch["token_ids"]]
-            counts = pc.list_value_length(batch["token_ids"]).cast(pa.int64())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": counts, "ids_sha256": pa.array(ids), "decoded": batch["decoded"]})
-
-    rows = decoded.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded binary")
-    return rows.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+            rows = [x.values.to_numpy() for x in batch["token_ids"]]
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"],
+                "n_tokens": pa.array([len(x) for x in rows], pa.int64()),
+                "ids_sha256": pa.array([hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in rows]),
+                "decoded_sha256": pa.array([hashlib.sha256(table.join(x)).hexdigest() for x in rows]),
+            })
+
+    return encoded.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def token_totals(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
