@@ -6,9 +6,8 @@ Such pairs are found by their deletion neighbourhoods: each line sends a hash
 of itself and of what is left when any one of its words is deleted, and lines
 with a hash in common are compared.
 
-Only lines that can have a partner send those hashes.  One edit cannot touch
-both the first and the last eight words of a longer line, so a partner shares
-one of the two.
+Only lines that can have a partner send those hashes: three quarters of a line
+stay as they are when a word is edited, so a partner shares them.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_WORDS = 8  # shorter lines are compared for equality only
+BROADCAST_ROWS = 1_000_000  # rows of a few numbers each
 _LOW = 0xFFFFFFFF
 
 
@@ -33,23 +33,15 @@ def without_repeated_lines(documents: DataFrame, text: str = "text", id_column:
     document = F.xxhash64(F.col(id_column), F.col(text))
     numbered = kept.select(F.col(id_column).alias("id"), document.alias("document"), F.posexplode(F.split(text, "\n")).alias("place", "raw"))
     numbered = numbered.withColumn("line", F.btrim("raw", F.lit(" \t\r")))
-    order = F.struct(F.col("id").isNull().alias("without_id"), "id", "document", "place")
-    hashed = numbered.select(
-        "document",
-        "place",
-        order.alias("order"),
-        F.when(F.col("line") != "", F.xxhash64("line")).alias("line"),
-        (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("words"),
-        F.xxhash64(F.lit("first"), F.substring_index("line", " ", LEAST_WORDS)).alias("head"),
-        F.xxhash64(F.lit("last"), F.substring_index("line", " ", -LEAST_WORDS)).alias("tail"),
-    ).checkpoint()
-    lines = hashed.where("line is not null").groupBy("line").agg(
-        F.min("order").alias("first"), F.count("*").alias("times"), *[F.first(x).alias(x) for x in ("words", "head", "tail")]
-    )
-    near = _near_earlier(_comparable(lines), numbered.select(F.xxhash64("line").alias("line"), F.col("line").alias("text")))
+    hashed = _hashed(numbered).checkpoint()
+    place = F.struct("without_id", "id", "place", "document")
+    lines = hashed.where("line is not null").groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("times"), F.first("parts").alias("parts"))
+    lines = lines.checkpoint()
+    texts = numbered.select(F.xxhash64("line").alias("line"), F.col("line").alias("text"))
+    near = _near_earlier(_comparable(lines), texts)
     verdicts = lines.join(near.withColumn("near", F.lit(True)), "line", "left").where("times > 1 or near").select("line", "first", "near")
-    judged = hashed.join(verdicts, "line", "left")
-    gone = F.coalesce(F.col("near") | (F.col("order") != F.col("first")), F.lit(False))
+    judged = hashed.select("without_id", "id", "document", "place", "line").join(verdicts, "line", "left")
+    gone = F.coalesce(F.col("near") | (place != F.col("first")), F.lit(False))
     flags = judged.groupBy("document").agg(F.max(gone).alias("any"), F.array_sort(F.collect_set(F.struct("place", gone.alias("gone")))).alias("flags"))
     flags = flags.where("any").select("document", F.transform("flags", lambda x: x["gone"]).alias("_gone"))
     left = F.filter(F.split(text, "\n"), lambda _, place: ~F.get("_gone", place))
@@ -59,22 +51,47 @@ def without_repeated_lines(documents: DataFrame, text: str = "text", id_column:
     return joined.select(*[shortened.alias(c) if c == text else F.col(f"`{c}`") for c in kept.columns], F.greatest(removed, F.lit(0)).alias("lines_removed"))
 
 
+def _hashed(numbered: DataFrame) -> DataFrame:
+    """Every line's hash, number of words, and hashes of its parts.
+
+    One edit touches at most one of the four quarters of a line, so a partner
+    shares the three others.  A quarter has a power of two of words, and lines
+    near the number of words at which quarters grow have parts of both sizes.
+    """
+    counted = numbered.withColumn("words", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
+    quarter = lambda words: F.pow(F.lit(2), F.floor(F.log2(words / 4) + 1e-9)).cast("int")
+    counted = counted.withColumn("quarters", F.array_distinct(F.array(quarter(F.col("words") - 1), quarter(F.col("words") + 1))))
+    parts = F.expr("""flatten(transform(quarters, n -> array(
+        xxhash64(n, 1, substring_index(line, ' ', -3 * n)),
+        xxhash64(n, 2, substring_index(line, ' ', n), substring_index(line, ' ', -2 * n)),
+        xxhash64(n, 3, substring_index(line, ' ', 2 * n), substring_index(line, ' ', -n)),
+        xxhash64(n, 4, substring_index(line, ' ', 3 * n)))))""")
+    line = F.when(F.col("line") != "", F.xxhash64("line")).alias("line")
+    return counted.select(F.col("id").isNull().alias("without_id"), "id", "document", "place", line, F.when(F.col("words") >= LEAST_WORDS, parts).alias("parts"))
+
+
+def _small(frame: DataFrame) -> DataFrame:
+    """``frame``, written once, and to be broadcast if it has few enough rows; a larger one is joined by shuffling."""
+    frame = frame.checkpoint()
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+
+
 def _comparable(lines: DataFrame) -> DataFrame:
     """The lines that may have a near partner, with where they first occur."""
-    long = lines.where(F.col("words") >= LEAST_WORDS).select("line", "first", "words", F.explode(F.array("head", "tail")).alias("side"))
-    shared = long.groupBy("side").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("side")
-    partnered = long.join(shared, "side", "left_semi").select("line", "first")
-    short = lines.where(F.col("words").between(LEAST_WORDS, 2 * LEAST_WORDS)).select("line", "first")
-    return partnered.union(short).distinct()
+    first = F.struct("first.without_id", "first.id", "first.place", "line").alias("first")
+    parts = lines.select("line", F.explode("parts").alias("part"))
+    shared = parts.groupBy("part").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("part")
+    partnered = parts.join(_small(shared), "part", "left_semi").select("line").distinct()
+    return lines.join(_small(partnered), "line").select("line", first)
 
 
 def _near_earlier(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``line`` of candidates that one word's edit turns into an earlier one."""
-    worded = texts.join(candidates, "line").groupBy("line").agg(F.first("first").alias("first"), F.first("text").alias("text"))
+    worded = texts.join(_small(candidates), "line").groupBy("line").agg(F.first("first").alias("first"), F.first("text").alias("text"))
     worded = worded.select("line", "first", F.split("text", " ").alias("words")).checkpoint()
     variants = _neighbourhoods(worded)
-    earliest = variants.groupBy("variant").agg(F.min(F.struct("first", "line")).alias("earliest"))
-    pairs = variants.join(earliest, "variant").where("earliest.first < first").select("line", F.col("earliest.line").alias("other")).distinct()
+    earliest = variants.groupBy("variant").agg(F.min("first").alias("earliest"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
+    pairs = variants.join(_small(earliest), "variant").where("earliest < first").select(F.col("first.line").alias("line"), F.col("earliest.line").alias("other")).distinct()
     others = worded.select(F.col("line").alias("other"), F.col("words").alias("other_words"))
     compared = pairs.join(worded.select("line", "words"), "line").join(others, "other")
     return compared.where(_one_edit(F.col("words"), F.col("other_words"))).select("line").distinct()
@@ -98,11 +115,11 @@ def _neighbourhoods(worded: DataFrame) -> DataFrame:
         sums = [F.col(name) - part(change["before"]) - part(change["after"]) + part(change["joined"]) for name, part in (("low", low), ("high", high))]
         return F.xxhash64(*sums)
 
-    hashed = worded.select("line", "first", "words", pairs.alias("pairs"))
+    hashed = worded.select("first", "words", pairs.alias("pairs"))
     hashed = hashed.withColumn("low", F.aggregate("pairs", none, lambda total, x: total + low(x)))
     hashed = hashed.withColumn("high", F.aggregate("pairs", none, lambda total, x: total + high(x)))
     every = F.concat(F.array(F.xxhash64("low", "high")), F.transform(changes, variant))
-    return hashed.select("line", "first", F.explode(every).alias("variant")).distinct()
+    return hashed.select("first", F.explode(F.array_distinct(every)).alias("variant"))
 
 
 def _one_edit(a: Column, b: Column) -> Column:
