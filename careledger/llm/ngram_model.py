@@ -253,14 +253,24 @@ def score(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
 def _likelihoods(texts: pa.Array, model: Model, files: dict) -> tuple[np.ndarray, ...]:
     row, token, before = _tokens(texts)
     n = len(texts)
+    count, pair = _probabilities(token, before, model, files)
+    base = np.log10((count + 1) / (model.tokens + model.words + 1))
+    known = np.bincount(row, count > 0, n).astype(np.int64)
+    return np.bincount(row, minlength=n), known, np.bincount(row, base, n), np.bincount(row, np.log10(pair), n)
+
+
+def next_probabilities(model: Model, tokens: np.ndarray, before: int) -> np.ndarray:
+    """The probability of each of ``tokens`` (hashes) after the token ``before``."""
+    return _probabilities(tokens, np.full(len(tokens), before, np.uint64), model, {})[1]
+
+
+def _probabilities(token: np.ndarray, before: np.ndarray, model: Model, files: dict) -> tuple[np.ndarray, np.ndarray]:
+    """How often each token was counted, and its probability after the token before it."""
     words = _look_up(model, "words", WORD, token, _shard(token, model.shards), files)
     context = _look_up(model, "words", WORD, before, _shard(before, model.shards), files)
     shard = _shard(before + (token & np.uint64(7)) * _ODD, model.shards)
     counts = _look_up(model, "pairs", PAIR, _pair_keys(before, token), shard, files)["count"].astype(np.float64)
-
-    base = np.log10((words["count"] + 1) / (model.tokens + model.words + 1))
-    discount = np.array([0.0, *model.discounts])
-    low = np.array([0.0, *model.word_discounts])
+    discount, low = np.array([0.0, *model.discounts]), np.array([0.0, *model.word_discounts])
     places = words["before"].astype(np.float64)
     every = max(model.pairs, 1)
     unseen = (model.word_discounted / every if model.pairs else 1.0) / (model.words + 1)
@@ -268,6 +278,4 @@ def _likelihoods(texts: pa.Array, model: Model, files: dict) -> tuple[np.ndarray
     after = np.maximum(context["after"], 1)
     freed = context["once"] * discount[1] + context["twice"] * discount[2] + context["more"] * discount[3]
     share = np.where(context["after"] > 0, freed / after, 1.0)
-    pair = np.log10((counts - discount[np.minimum(counts, 3).astype(int)]) / after + share * lower)
-    known = np.bincount(row, words["count"] > 0, n).astype(np.int64)
-    return np.bincount(row, minlength=n), known, np.bincount(row, base, n), np.bincount(row, pair, n)
+    return words["count"], (counts - discount[np.minimum(counts, 3).astype(int)]) / after + share * lower
