@@ -68,17 +68,16 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, 5)
 
 
-def _toxicity_labels(spark: SparkSession, folder: str, documents: DataFrame) -> DataFrame:
-    """The texts of ``documents`` that have a toxicity label."""
-    labels = _table(spark, folder, "labels").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return documents.select("doc_id", "text").join(labels, "doc_id").select("doc_id", "text", "toxic")
+def _toxicity_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts of a bounded sample of labelled documents."""
+    return documents.select("doc_id", "text").join(F.broadcast(toxicity.sample_labels(labels)), "doc_id").select("text", "toxic")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of two thirds of them."""
     documents = _table(spark, folder, "documents")
     held_out = in_fold(F.col("doc_id"), 3, 1)
-    model = toxicity.learn(_toxicity_labels(spark, folder, documents.where(~held_out)))
+    model = toxicity.learn(_toxicity_sample(documents, _table(spark, folder, "labels").where(~held_out)))
     scored = toxicity.score(documents.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
@@ -114,7 +113,7 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_clean(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The documents that are not toxic, by a model learned from all labels."""
-    return toxicity.without_toxic(documents, toxicity.learn(_toxicity_labels(spark, folder, documents)))
+    return toxicity.without_toxic(documents, toxicity.learn(_toxicity_sample(documents, _table(spark, folder, "labels"))))
 
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -109,48 +109,58 @@ def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _train(words: list[str], toxic: np.ndarray, landmarks: int) -> np.ndarray:
     """Sequence weights of a support vector machine that tells toxic words from others."""
     word, place, weight = _features(words)
-    chosen = np.unique(np.concatenate([np.flatnonzero(toxic)[: landmarks // 2], np.flatnonzero(~toxic)[: landmarks // 2]]))
-    used, column = np.unique(place, return_inverse=True)
-    dense = np.zeros((len(chosen), len(used)))
-    number = np.full(len(words), -1)
-    number[chosen] = np.arange(len(chosen))
-    there = number[word] >= 0
-    np.add.at(dense, (number[word[there]], column[there]), weight[there])
-    kernel = np.zeros((len(words), len(chosen)))
-    for k in range(len(chosen)):
-        kernel[:, k] = np.bincount(word, weight * dense[k, column], len(words))
-    values, vectors = np.linalg.eigh(kernel[chosen])
+    chosen = np.concatenate([np.flatnonzero(toxic)[: landmarks // 2], np.flatnonzero(~toxic)[: landmarks // 2]])
+    order = np.argsort(word, kind="stable")
+    ends = np.searchsorted(word[order], np.arange(len(words) + 1))
+    own = [order[ends[k] : ends[k + 1]] for k in chosen]
+    kernel = np.zeros((len(words), len(chosen)), np.float32)
+    table = np.zeros(1 << TABLE_BITS, np.float32)
+    for k, entries in enumerate(own):
+        np.add.at(table, place[entries], weight[entries])
+        kernel[:, k] = np.bincount(word, weight * table[place], len(words))
+        table[place[entries]] = 0
+    values, vectors = np.linalg.eigh(kernel[chosen].astype(np.float64))
     strong = values > 1e-6 * values.max()
     root = vectors[:, strong] / np.sqrt(values[strong])
-    features = np.hstack([kernel @ root, np.ones((len(words), 1))])
     target = np.where(toxic, 1.0, -1.0)
     cost = np.where(toxic, len(words) / (2 * toxic.sum()), len(words) / (2 * (~toxic).sum()))
-    solution = np.zeros(features.shape[1])
+    solution = np.zeros(root.shape[1] + 1)
     for _ in range(30):  # Newton steps on the squared hinge loss
-        inside = target * (features @ solution) < 1
-        part, pull = features[inside], cost[inside]
-        step = np.linalg.solve(part.T @ (part * pull[:, None]) + 0.1 * np.eye(len(solution)), part.T @ (pull * target[inside]))
+        matrix, vector = 0.1 * np.eye(len(solution)), np.zeros(len(solution))
+        for first in range(0, len(words), 2048):
+            part = slice(first, first + 2048)
+            features = np.hstack([kernel[part] @ root, np.ones((len(target[part]), 1))])
+            pull = cost[part] * (target[part] * (features @ solution) < 1)
+            matrix += features.T @ (features * pull[:, None])
+            vector += features.T @ (pull * target[part])
+        step = np.linalg.solve(matrix, vector)
         if np.allclose(step, solution, atol=1e-6):
             break
         solution = step
-    table = np.zeros(1 << TABLE_BITS, np.float32)
-    table[used] = (root @ solution[:-1]) @ dense
+    for share, entries in zip(root @ solution[:-1], own, strict=True):
+        np.add.at(table, place[entries], share * weight[entries])
     return table
 
 
-def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: int = 6000, landmarks: int = 400) -> Model | None:
+def sample_labels(labels: DataFrame, id_column: str = "doc_id", label: str = "toxic", sample: int = 6000) -> DataFrame:
+    """At most ``sample`` ids of each class (1 and 0), taken by hash; an id with both labels is toxic."""
+    known = labels.where(F.col(label).isin(0, 1) & F.col(id_column).isNotNull()).groupBy(id_column).agg(F.max(label).alias(label))
+    ordered = known.orderBy(F.xxhash64(id_column), id_column)
+    return ordered.where(F.col(label) == 1).limit(sample).union(ordered.where(F.col(label) == 0).limit(sample))
+
+
+def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", landmarks: int = 400) -> Model | None:
     """A model from texts labelled 1 (toxic) or 0; ``None`` when a class has no text.
 
-    It is fitted on at most ``sample`` texts of each class, taken by the hash
-    of their text, each text once.  The toxic examples are the fewest words
+    ``labelled`` should be a sample, as :func:`sample_labels` takes it; equal
+    texts count once.  The toxic examples are the fewest words
     never seen in clean texts that together account for the toxic ones; the
     clean examples are words of clean texts, first any, then also those that
     look most toxic to a first machine.  Near-copies mostly share their
     smallest word hash, so they count as one text.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic")).where("toxic in (0, 1) and text is not null")
-    rows = rows.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("order", F.xxhash64("text"))
-    sampled = rows.where("toxic = 1").orderBy("order").limit(sample).union(rows.where("toxic = 0").orderBy("order").limit(sample)).drop("order").checkpoint()
+    sampled = rows.groupBy("text").agg(F.max("toxic").alias("toxic")).checkpoint()
     words = sampled.select("toxic", F.array_distinct(F.split(F.lower("text"), r"[\s\p{Punct}]+")).alias("words"))
     words = words.withColumn("family", F.array_min(F.transform("words", lambda x: F.xxhash64(x))))
     words = words.select("toxic", "family", F.explode("words").alias("word")).where(F.length("word").between(LENGTH, 40)).distinct()
@@ -167,9 +177,9 @@ def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", sample:
     clean = list(dict.fromkeys([x["word"] for x in confusing.collect()] + clean))
     table = _train(bad + clean, np.arange(len(bad) + len(clean)) < len(bad), landmarks)
     raw = Model(table, 1.0, 0.0)
-    scored = score(sampled, raw).select("toxic", "score").toPandas()
-    odds = np.log(np.clip(scored["score"], 1e-12, 1 - 1e-12) / (1 - np.clip(scored["score"], 1e-12, 1 - 1e-12))).to_numpy()
-    return _calibrated(table, odds, scored["toxic"].to_numpy() == 1)
+    scored = score(sampled, raw).select("toxic", "score").toArrow()
+    shares = np.clip(scored["score"].to_numpy(), 1e-12, 1 - 1e-12)
+    return _calibrated(table, np.log(shares / (1 - shares)), scored["toxic"].to_numpy() == 1)
 
 
 def _explaining(texts: list[set[str]], times: int = 3) -> list[str]:
