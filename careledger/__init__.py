@@ -12,5 +12,5 @@ Layers:
 * :mod:`careledger.sources` -- archive and feed loading, load audit, export, batch maintenance;
 * :mod:`careledger.operators` -- staging models, current-record picks, marts, rules, reports;
 * :mod:`careledger.plans` -- the composed warehouse, publishing, runnable jobs and the check suite;
-* :mod:`careledger.streaming` -- empty: every load is a batch (see its docstring).
+* :mod:`careledger.llm` -- optional: preparing text corpora for language-model training.
 """

@@ -16,8 +16,8 @@ _DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{8})"
 _TIME = r"(?:\d{2}(?::\d{2}(?::\d{2}(?:[.,]\d{1,9})?)?)?|\d{4}(?:\d{2}(?:[.,]\d{1,9})?)?)"
 # Zones: Z, +HH, +HH:MM or +HHMM.
 _ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
-_TIMESTAMP_SHAPE = rf"^{_DATE}(?:[T ]{_TIME}{_ZONE}?)?$"
-_DATE_SHAPE = rf"^{_DATE}$"
+_TIMESTAMP_SHAPE = rf"^{_DATE}(?:[T ]{_TIME}{_ZONE}?)?\z"
+_DATE_SHAPE = rf"^{_DATE}\z"
 
 
 def parse_iso_timestamp(s: Column) -> Column:

@@ -9,7 +9,7 @@ _DECIMAL_SHAPE = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 def strict_boolean(c: Column) -> Column:
     """``true`` or ``false`` in any case, ignoring surrounding white space; otherwise NULL."""
-    norm = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    norm = F.lower(F.regexp_replace(c, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", ""))
     return F.when(norm == "true", F.lit(True)).when(norm == "false", F.lit(False))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -84,9 +84,10 @@ class Staging:
             customer_roster_uploads=lambda: staging.stg_customer_roster_uploads(resolved(raw_roster)),
         )
 
-    def tables(self) -> dict[str, DataFrame]:
-        """Published name -> DataFrame, in build order."""
-        return {f"stg_{name}": getattr(self, name) for name in MODEL_NAMES}
+    def tables(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+        """Published name -> DataFrame, in build order; only the tables in ``names``, if given."""
+        wanted = None if names is None else set(names)
+        return {f"stg_{name}": getattr(self, name) for name in MODEL_NAMES if wanted is None or f"stg_{name}" in wanted}
 
     def map(self, fn) -> "Staging":
         """A copy with ``fn`` applied to every DataFrame (for example to persist them)."""

@@ -266,12 +266,12 @@ def check_not_null(spark, folder):
 
 def check_unique(spark, folder):
     wh = warehouse(spark, folder)
-    return quality.check_unique(wh.stg.tables(), declared.DIMENSION_UNIQUE)
+    return quality.check_unique(wh.stg.tables(declared.DIMENSION_UNIQUE), declared.DIMENSION_UNIQUE)
 
 
 def check_accepted_values(spark, folder):
     wh = warehouse(spark, folder)
-    return quality.check_accepted_values(wh.stg.tables(), declared.STAGING_ACCEPTED_VALUES)
+    return quality.check_accepted_values(wh.stg.tables(table for table, _ in declared.STAGING_ACCEPTED_VALUES), declared.STAGING_ACCEPTED_VALUES)
 
 
 def check_relationships(spark, folder):
@@ -295,7 +295,7 @@ def check_parent_consistency(spark, folder):
 
 def check_domain_coverage(spark, folder):
     wh = warehouse(spark, folder)
-    return quality.check_domain_coverage(wh.stg.tables(), declared.DOMAIN_COVERAGE)
+    return quality.check_domain_coverage(wh.stg.tables(table for table, _ in declared.DOMAIN_COVERAGE), declared.DOMAIN_COVERAGE)
 
 
 def check_row_rules(spark, folder):

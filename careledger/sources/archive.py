@@ -62,7 +62,7 @@ _ENVELOPE = T.StructType(
         T.StructField("extracted_at", T.StringType()),
         T.StructField("source_updated_at", T.StringType()),
         T.StructField("raw_doc", T.StringType()),
-        T.StructField("_corrupt", T.StringType()),
+        T.StructField("_end", T.BooleanType()),
     ]
 )
 # White space a line may carry around its envelope: the characters Python's
@@ -99,17 +99,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     else the first failing check of BAD_JSON, COLLECTION_MISMATCH,
     MISSING_FIELD and BAD_TIMESTAMP.
     """
-    env = F.from_json(
-        F.col("line"), _ENVELOPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-    )
     trimmed = F.btrim(F.col("line"), F.lit(WHITE_SPACE))
+    # The parser stops after a first complete value.  Between brackets and
+    # before an end marker, whatever follows the object counts as well.
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), trimmed, F.lit(',{"_end":true}]')), T.ArrayType(_ENVELOPE), strict)
+    env = F.get(values, F.lit(0))
     parsed = lines.select(
         "file_path",
         "line_number",
         path_collection(F.col("file_path")).alias("collection"),
         path_date(F.col("file_path")).alias("archive_date"),
         (trimmed == "").alias("is_blank"),
-        (env["_corrupt"].isNull() & trimmed.startswith("{") & trimmed.endswith("}")).alias("is_object"),
+        F.coalesce((F.size(values) == 2) & F.get(values, F.lit(1))["_end"] & trimmed.startswith("{"), F.lit(False)).alias("is_object"),
         env["source_id"].alias("source_id"),
         env["source_collection"].alias("source_collection"),
         env["extracted_at"].alias("extracted_at_text"),

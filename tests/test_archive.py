@@ -140,3 +140,13 @@ def test_archive_files_round_trip_through_disk(spark, lines, scratch_dir):
     back = archive.read_archive_files(spark, scratch_dir)
     assert sorted(back.collect()) == sorted(lines.dropDuplicates(["file_path", "line_number"]).collect())
     assert back.where(F.col("file_path") == CUSTOMERS_1).count() == 4
+
+
+def test_lines_that_only_begin_like_json_are_rejected(spark):
+    # Deliberately corrupted lines, made up for the test.
+    good = '{"source_id":"1","source_collection":"customers","extracted_at":"2026-01-05","source_updated_at":null,"raw_doc":{"a":1}}'
+    bad = [good + good, good.replace('"', "'"), good + " junk}", good + "}", good + ",{}", "[" + good + "]", good[:-1]]
+    rows = [("mongo/customers/date=2026-01-05/data-00000.jsonl", k, line) for k, line in enumerate([good, *bad])]
+    parsed = archive.parse_lines(spark.createDataFrame(rows, archive.LINE_SCHEMA)).orderBy("line_number").collect()
+    assert [row.reason for row in parsed] == [None] + [archive.BAD_JSON] * len(bad)
+    assert parsed[0].raw_doc == '{"a":1}'

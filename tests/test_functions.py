@@ -107,3 +107,10 @@ def test_ratio_rounds_exact_decimals_half_away_from_zero(spark):
     df = spark.createDataFrame([(23, 160), (201, 20000), (1, 8), (5, 0), (None, 3)], "n bigint, d bigint")
     got = [r[0] for r in df.select(ratio(F.col("n"), F.col("d"), 2, 100)).collect()]
     assert got == [decimal.Decimal("14.38"), decimal.Decimal("1.01"), decimal.Decimal("12.50"), None, None]
+
+
+def test_text_after_the_value_is_not_ignored(spark):
+    rows = [("2026-01-05\n", None), ("2026-01-05", dt.date(2026, 1, 5))]
+    frame = spark.createDataFrame(rows, "text string, expected date")
+    assert frame.where(~parse_iso_date(F.col("text")).eqNullSafe(F.col("expected"))).count() == 0
+    assert spark.createDataFrame([("true ",)], "text string").select(strict_boolean(F.col("text"))).first()[0] is True
