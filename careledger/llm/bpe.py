@@ -101,6 +101,12 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", id
     return out.select(*fields, "token_ids")
 
 
+def _by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with the documents of each chunk together, whatever order the table has."""
+    for batch in batches:
+        yield batch.take(pa.array(np.argsort(batch["chunk"].to_numpy(), kind="stable")))
+
+
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each run of documents of one chunk, in lists by word."""
     seen: set[str] = set()
@@ -120,7 +126,7 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             }
         )
 
-    for batch in batches:
+    for batch in _by_chunk(batches):
         for chunk, text in zip(batch["chunk"].to_pylist(), batch["text"], strict=True):
             if seen and (chunk != current or size > 2_000_000):
                 yield lists()
@@ -156,7 +162,7 @@ def _encode_words(ranks):
 def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of documents of one chunk, with their texts compressed together for the shuffle."""
     packer = zstandard.ZstdCompressor()
-    for batch in batches:
+    for batch in _by_chunk(batches):
         chunks = batch["chunk"].to_numpy()
         starts, texts, packed, size = [0], [], [], 0
         for place, text in enumerate(batch["text"]):
