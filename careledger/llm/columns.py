@@ -8,6 +8,7 @@ many rows a batch holds.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from careledger.session import checkpoint_dir
+
 SLICE_BYTES = 2 << 20
 
 # ASCII white space: the space and the control characters from tab to carriage return.
@@ -35,6 +38,19 @@ def schema_with(frame: DataFrame, added: str) -> StructType:
     return StructType([*frame.schema.fields, *StructType.fromDDL(added).fields])
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """``frame`` as a compressed table in the shared checkpoint folder, read back.
+
+    This cuts lineage as ``checkpoint()`` does, in a fraction of the space.
+    """
+    folder = checkpoint_dir(frame.sparkSession)
+    if not folder:
+        raise ValueError("Set spark.checkpoint.dir to a folder that all machines share")
+    path = f"{folder.rstrip('/')}/table-{uuid.uuid4().hex}"
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether ``crc32`` of the id as text leaves ``fold`` when divided by ``folds``; false for a null id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.llm.columns import written
+
 LEAST_WORDS = 8  # shorter lines are compared for equality only
 BROADCAST_ROWS = 1_000_000  # rows of a few numbers each
 _LOW = 0xFFFFFFFF
@@ -33,10 +35,10 @@ def without_repeated_lines(documents: DataFrame, text: str = "text", id_column:
     document = F.xxhash64(F.col(id_column), F.col(text))
     numbered = kept.select(F.col(id_column).alias("id"), document.alias("document"), F.posexplode(F.split(text, "\n")).alias("place", "raw"))
     numbered = numbered.withColumn("line", F.btrim("raw", F.lit(" \t\r")))
-    hashed = _hashed(numbered).checkpoint()
+    hashed = written(_hashed(numbered))
     place = F.struct("without_id", "id", "place", "document")
     lines = hashed.where("line is not null").groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("times"), F.first("parts").alias("parts"))
-    lines = lines.checkpoint()
+    lines = written(lines)
     texts = numbered.select(F.xxhash64("line").alias("line"), F.col("line").alias("text"))
     near = _near_earlier(_comparable(lines), texts)
     verdicts = lines.join(near.withColumn("near", F.lit(True)), "line", "left").where("times > 1 or near").select("line", "first", "near")
@@ -72,7 +74,7 @@ def _hashed(numbered: DataFrame) -> DataFrame:
 
 def _small(frame: DataFrame) -> DataFrame:
     """``frame``, written once, and to be broadcast if it has few enough rows; a larger one is joined by shuffling."""
-    frame = frame.checkpoint()
+    frame = written(frame)
     return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
 
 
@@ -88,7 +90,7 @@ def _comparable(lines: DataFrame) -> DataFrame:
 def _near_earlier(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``line`` of candidates that one word's edit turns into an earlier one."""
     worded = texts.join(_small(candidates), "line").groupBy("line").agg(F.first("first").alias("first"), F.first("text").alias("text"))
-    worded = worded.select("line", "first", F.split("text", " ").alias("words")).checkpoint()
+    worded = written(worded).select("line", "first", F.split("text", " ").alias("words"))
     variants = _neighbourhoods(worded)
     earliest = variants.groupBy("variant").agg(F.min("first").alias("earliest"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
     pairs = variants.join(_small(earliest), "variant").where("earliest < first").select(F.col("first.line").alias("line"), F.col("earliest.line").alias("other")).distinct()
