@@ -44,6 +44,7 @@ _SPACED_OUT = re.compile(r"\s\s|\s\Z|\0")
 _BREAK, _NULL = b"\xff", b"\xfe"  # never part of UTF-8 text
 PACKED_BYTES = 1 << 20
 CHUNK_DOCUMENTS = 4096
+DECODED_ROWS = 500  # documents that a task hands back at a time
 WORD_LISTS = 64  # lists of words that a chunk sends out
 
 
@@ -234,8 +235,10 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = TokenBytes(shared.value)
         for batch in batches:
-            out = [table.join(x.values.to_numpy()) if x.is_valid else None for x in batch["token_ids"]]
-            yield batch.append_column("decoded", pa.array(out, pa.binary()))
+            for first in range(0, len(batch), DECODED_ROWS):
+                part = batch.slice(first, DECODED_ROWS)
+                out = [table.join(x.values.to_numpy()) if x.is_valid else None for x in part["token_ids"]]
+                yield part.append_column("decoded", pa.array(out, pa.binary()))
 
     kept = encoded.drop("decoded")
     return kept.mapInArrow(joined, schema_with(kept, "decoded binary"))

@@ -135,6 +135,8 @@ def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, folder: s
 def encode_for_training(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The documents' ids and tokens, checked to decode to the text they came from."""
     ranks = bpe.read_ranks(bpe.ranks_path())
-    decoded = bpe.decode(bpe.encode(documents.select("doc_id", "text"), ranks), ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    encoded = bpe.encode(documents.select("doc_id", "text", digest.alias("digest")), ranks).drop("text")
+    decoded = bpe.decode(encoded, ranks)
+    same = F.sha2("decoded", 256) == F.col("digest")
     return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("round_trip"))

@@ -20,7 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.llm.columns import schema_with, slices
@@ -31,6 +31,7 @@ DECAY = 0.5  # weight of each skipped letter
 TABLE_BITS = 22
 THRESHOLD = 0.7
 CLEAN_COST = 3  # what a clean text taken for toxic costs, where a toxic one taken for clean costs 1
+SCORED_BYTES = 1 << 18  # of text at a time; scoring takes about a hundred times as much memory
 EXAMPLES = 10_000  # words of a kind that the machine learns from, at most
 
 _OFFSETS = [(0, *rest) for rest in combinations(range(1, SPAN), LENGTH - 1)]
@@ -218,7 +219,7 @@ def _calibrated(table: np.ndarray, decisions: np.ndarray, toxic: np.ndarray) ->
     return Model(table, slope, np.log(THRESHOLD / (1 - THRESHOLD)) - slope * cut)
 
 
-def score(documents: DataFrame, model: Model | None, text: Column | str = "text") -> DataFrame:
+def score(documents: DataFrame, model: Model | None, text: str = "text") -> DataFrame:
     """``documents`` with ``score`` from 0 to 1, that of the whole text's most toxic word.
 
     A text without words, or any text without a model, is taken as clean.  A
@@ -231,16 +232,16 @@ def score(documents: DataFrame, model: Model | None, text: Column | str = "text"
         fitted = shared.value
         for batch in batches:
             scores = np.zeros(len(batch))
-            for first, last in slices(batch["_text"]) if fitted else ():
-                letters = Letters(batch["_text"].slice(first, last - first).to_pylist())
+            for first, last in slices(batch[place], SCORED_BYTES) if fitted else ():
+                letters = Letters(batch[place].slice(first, last - first).to_pylist())
                 highest = np.full(last - first, -1.0 if fitted.slope == 1 else 0.0)
                 if len(letters.first):
                     np.maximum.at(highest, letters.word_row, letters.decisions(fitted.table))
                 scores[first:last] = fitted.probability(highest)
-            yield batch.drop_columns(["_text"]).append_column("score", pa.array(scores))
+            yield batch.append_column("score", pa.array(scores))
 
-    source = kept.withColumn("_text", F.col(text) if isinstance(text, str) else text)
-    return source.mapInArrow(each, schema_with(kept, "score double"))
+    place = kept.columns.index(text)
+    return kept.mapInArrow(each, schema_with(kept, "score double"))
 
 
 def without_toxic(documents: DataFrame, model: Model | None, threshold: float = THRESHOLD) -> DataFrame:
