@@ -50,45 +50,24 @@ class Staging:
         return value
 
     @classmethod
-    def from_raw(
-        cls,
-        raw_docs: DataFrame | Callable[[], DataFrame],
-        raw_vob: DataFrame | Callable[[], DataFrame],
-        raw_billing: DataFrame | Callable[[], DataFrame],
-        raw_roster: DataFrame | Callable[[], DataFrame],
-    ) -> "Staging":
-        """Stage the raw document table and the three raw feed tables, each given or built on first use."""
-
-        def resolved(value):
-            return value() if callable(value) and not isinstance(value, DataFrame) else value
-
-        docs: list[DataFrame] = []
-
-        def raw() -> DataFrame:
-            if not docs:
-                docs.append(resolved(raw_docs))
-            return docs[0]
-
-        return cls(
-            customers=lambda: staging.stg_customers(raw()),
-            providers=lambda: staging.stg_providers(raw()),
-            patients=lambda: staging.stg_patients(raw()),
-            programs=lambda: staging.stg_programs(raw()),
-            enrollments=lambda: staging.stg_enrollments(raw()),
-            consents=lambda: staging.stg_consents(raw()),
-            timer_sessions=lambda: staging.stg_timer_sessions(raw()),
-            device_orders=lambda: staging.stg_device_orders(raw()),
-            coordinator_notes=lambda: staging.stg_coordinator_notes(raw()),
-            vob_files=lambda: staging.stg_vob_files(resolved(raw_vob)),
-            billing_exports=lambda: staging.stg_billing_exports(resolved(raw_billing)),
-            customer_roster_uploads=lambda: staging.stg_customer_roster_uploads(resolved(raw_roster)),
-        )
+    def from_raw(cls, documents: Callable[[str], DataFrame], feed: Callable[[str], DataFrame]) -> "Staging":
+        """Stage raw tables, each asked for on first use.
+
+        ``documents`` gives the raw documents of a collection, ``feed`` the raw
+        table of a feed, both by name.
+        """
+
+        def document_model(name: str) -> Callable[[], DataFrame]:
+            return lambda: staging.DOCUMENT_MODELS[f"stg_{name}"](documents(name))
+
+        def feed_model(source: str, model: Callable[[DataFrame], DataFrame]) -> Callable[[], DataFrame]:
+            return lambda: model(feed(source))
+
+        models = {name: document_model(name) for name in MODEL_NAMES if f"stg_{name}" in staging.DOCUMENT_MODELS}
+        feeds = {name.removeprefix("stg_"): feed_model(*model) for name, model in staging.FEED_MODELS.items()}
+        return cls(**models, **feeds)
 
     def tables(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """Published name -> DataFrame, in build order; only the tables in ``names``, if given."""
         wanted = None if names is None else set(names)
         return {f"stg_{name}": getattr(self, name) for name in MODEL_NAMES if wanted is None or f"stg_{name}" in wanted}
-
-    def map(self, fn) -> "Staging":
-        """A copy with ``fn`` applied to every DataFrame (for example to persist them)."""
-        return Staging(**{name: fn(getattr(self, name)) for name in MODEL_NAMES})

@@ -262,6 +262,12 @@ def issues_by_customer(report: DataFrame) -> DataFrame:
     )
 
 
+def patients_at_minimum_by_provider(utilization: DataFrame) -> DataFrame:
+    """Patients at or above their program's minimum per provider and program, over all months and customers."""
+    counts = ("patient_at_or_above_minimum_count", "active_patient_count")
+    return utilization.groupBy("provider_id", "provider_name", "program_code").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
+
+
 def providers_below_full_utilization(utilization: DataFrame) -> DataFrame:
     """Provider rows of the utilization report below 100 percent (NULL left out)."""
     return utilization.where(F.col("timer_utilization_pct") < F.lit(100))

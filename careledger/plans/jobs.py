@@ -13,9 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.operators import quality, reports, staging
+from careledger.operators import quality, reports
 from careledger.plans import checks as declared
-from careledger.plans.warehouse import Sources, Warehouse, build
+from careledger.plans.warehouse import Sources, Warehouse, build, ingest
 from careledger.session import checkpoint_dir, configure
 from careledger.sources import archive, audit, batches, export, feeds
 
@@ -26,18 +26,21 @@ def sources(spark: SparkSession, folder: str) -> Sources:
     return Sources.from_tables(spark, folder)
 
 
-def warehouse(spark: SparkSession, folder: str) -> Warehouse:
+def warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
     """The warehouse over the source tables in ``folder``.
 
-    Shared intermediate tables are written under the cluster's checkpoint
-    folder when one is set; otherwise the plan stays fully lazy.
+    Shared tables are written under ``root``, or else in a new folder under the
+    cluster's checkpoint folder; without either the plan stays fully lazy.
     """
-    store = _root(spark, None, "work") if checkpoint_dir(spark) else None
+    store = _root(spark, root, "work") if root or checkpoint_dir(spark) else None
     return Warehouse(sources(spark, folder), store=store)
 
 
 def _root(spark: SparkSession, root: str | None, purpose: str) -> str:
-    base = root or checkpoint_dir(spark)
+    """``root`` as given, or a new folder under the cluster's checkpoint folder."""
+    if root:
+        return root.rstrip("/")
+    base = checkpoint_dir(spark)
     if not base:
         raise ValueError("Give a root folder or set spark.checkpoint.dir to a shared folder")
     return f"{base.rstrip('/')}/careledger-{purpose}-{uuid.uuid4().hex}"
@@ -204,6 +207,10 @@ def timer_utilization_by_provider(spark, folder):
     return warehouse(spark, folder).utilization_report
 
 
+def patients_at_minimum_by_provider(spark, folder):
+    return reports.patients_at_minimum_by_provider(warehouse(spark, folder).utilization_report)
+
+
 def customer_performance_summary(spark, folder):
     return reports.customer_performance_summary(warehouse(spark, folder).customer_performance)
 
@@ -300,7 +307,8 @@ def check_domain_coverage(spark, folder):
 
 def check_row_rules(spark, folder):
     wh = warehouse(spark, folder)
-    return quality.check_row_rules(wh.stg, wh.raw_docs)
+    raw = wh.raw_docs  # first, so that staging reads it too
+    return quality.check_row_rules(wh.stg, raw)
 
 
 def check_identifier_pattern(spark, folder):
@@ -308,14 +316,21 @@ def check_identifier_pattern(spark, folder):
 
 
 def check_suite(spark, folder):
-    return declared.run_suite(warehouse(spark, folder))
+    wh = warehouse(spark, folder)
+    wh.raw_docs  # every collection is checked, so one replay serves them all
+    return declared.run_suite(wh)
 
 
 # -- archive ----------------------------------------------------------------------
 
 
-def archive_replay(spark, folder):
-    return warehouse(spark, folder).raw_docs
+def archive_replay(spark, folder, root: str | None = None):
+    """Load the whole archive; the run is added to the audit log under ``root``."""
+    wh = warehouse(spark, folder, root)
+    docs = wh.raw_docs
+    if wh.store:
+        wh.log_archive_load(f"{wh.store}/audit")
+    return docs
 
 
 def archive_discover(spark, folder, archive_date=None):
@@ -347,7 +362,9 @@ def archive_export(spark, folder, archive_date: dt.date | None = None, extracted
 def batch_delete(spark, folder, tag: str | None = None):
     if tag is None:
         raise ValueError("tag is required")
-    return batches.batch_delete(warehouse(spark, folder).raw_docs, tag)
+    wh = warehouse(spark, folder)
+    wh.materialize("documents_without_batch", batches.without_batch(wh.raw_docs, tag), ["source_collection"])
+    return batches.batch_delete(wh.raw_docs, tag)
 
 
 def batch_replace(spark, folder, tag: str | None = None, run_time: dt.datetime | None = None):
@@ -361,8 +378,13 @@ def batch_replace(spark, folder, tag: str | None = None, run_time: dt.datetime |
 # -- feeds ---------------------------------------------------------------------------
 
 
-def feed_load(spark, folder):
-    return warehouse(spark, folder).feed_outcomes.select("feed", "file_name", "attempt", "status", "record_count")
+def feed_load(spark, folder, root: str | None = None):
+    """Load the three feeds; the run is added to the audit log under ``root``."""
+    wh = warehouse(spark, folder, root)
+    if wh.store:
+        wh.raw_feed_tables()
+        wh.log_feed_load(f"{wh.store}/audit")
+    return wh.feed_outcomes.select("feed", "file_name", "attempt", "status", "record_count")
 
 
 def feed_row_errors(spark, folder):
@@ -436,18 +458,10 @@ def raw_table_counts(spark, folder):
 
 
 def ingest_run(spark, folder, root: str | None = None):
-    """Run the ingest and publish raw tables and the audit log; report each loader's outcome."""
-    from careledger.plans.warehouse import publish_raw
-
-    wh = warehouse(spark, folder)
-    publish_raw(wh, _root(spark, root, "ingest"))
-    return wh.ingest_outcome()
+    """Load the archive and then the feeds under ``root``; report each loader's outcome."""
+    return ingest(warehouse(spark, folder), _root(spark, root, "ingest"))
 
 
 def warehouse_build(spark, folder, root: str | None = None):
     """Rebuild and publish the whole warehouse; one row count per published object."""
     return build(spark, warehouse(spark, folder), _root(spark, root, "warehouse"))
-
-
-# Staging models by name, for callers that publish them generically.
-STAGING_MODELS = {**staging.DOCUMENT_MODELS, **{k: v[1] for k, v in staging.FEED_MODELS.items()}}

@@ -17,7 +17,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.operators import marts, quality, reports
@@ -54,19 +54,21 @@ class Sources:
 class Warehouse:
     """Plan of the whole warehouse over one set of sources.
 
-    With a ``store`` folder, the tables many models share -- the raw document
-    table (partitioned by collection), the raw feed tables and the
-    patient-month mart -- are written there once, when first used, and read
-    back.  That cuts their lineage, so each staging model reads only its own
-    collection's partition instead of re-parsing every archive line, and a
-    lost executor costs a re-read instead of a replay.  Without a store every
-    attribute stays lazy.
+    With a ``store`` folder, the tables many models share -- the outcome of
+    each file, the raw documents and feeds, staging and the marts -- are
+    written there once, when first used, and read back.  That cuts their
+    lineage, so a lost executor costs a re-read instead of a replay.  Without a
+    store every attribute stays lazy.
+
+    A model replays only the archive files of its own collection, unless the
+    whole raw document table is there already.
     """
 
     def __init__(self, sources: Sources, run_time: dt.datetime = DEFAULT_RUN_TIME, store: str | None = None):
         self.sources = sources
         self.run_time = run_time
         self.store = store.rstrip("/") if store else None
+        self._documents: dict[str, DataFrame] = {}
 
     def materialize(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as Parquet under the store and return the table read back (``df`` itself without a store)."""
@@ -80,7 +82,7 @@ class Warehouse:
 
     @cached_property
     def archive_files(self) -> DataFrame:
-        return archive.summarize_files(self.sources.lines)
+        return self.materialize("archive_files", archive.summarize_files(self.sources.lines))
 
     @cached_property
     def archive_outcomes(self) -> DataFrame:
@@ -91,11 +93,20 @@ class Warehouse:
         docs = archive.replay(self.sources.lines, self.archive_files)
         return self.materialize("raw_documents", docs, ["source_collection"]).select(*archive.RAW_COLUMNS)
 
+    def documents(self, collection: str) -> DataFrame:
+        """The current raw documents of one collection."""
+        if "raw_docs" in self.__dict__:
+            return self.raw_docs.where(F.col("source_collection") == collection)
+        if collection not in self._documents:
+            docs = archive.replay(archive.lines_of(self.sources.lines, collection), self.archive_files)
+            self._documents[collection] = self.materialize(f"mongo_{collection}", docs)
+        return self._documents[collection]
+
     # -- feed loader ----------------------------------------------------------
 
     @cached_property
     def feed_files(self) -> DataFrame:
-        return feeds.all_files(self.sources.feed_records())
+        return self.materialize("feed_files", feeds.all_files(self.sources.feed_records()))
 
     @cached_property
     def feed_outcomes(self) -> DataFrame:
@@ -148,8 +159,17 @@ class Warehouse:
             audit.load_errors(self.feed_attempts, 2, audit.CSV, self.run_time, first_feed_id)
         )
 
+    def log_archive_load(self, folder: str) -> Row:
+        """Append this archive load to the audit log in ``folder``; returns its run row."""
+        prints = archive.file_fingerprints(self.sources.lines)
+        return audit.append_run(self.archive_attempts, folder, audit.MONGO_ARCHIVE, "mongo", self.run_time, prints)
+
+    def log_feed_load(self, folder: str) -> Row:
+        """Append this feed load to the audit log in ``folder``; returns its run row."""
+        return audit.append_run(self.feed_attempts, folder, audit.CSV, "csv", self.run_time)
+
     def raw_document_tables(self) -> dict[str, DataFrame]:
-        return {f"mongo_{c}": self.raw_docs.where(F.col("source_collection") == c) for c in archive.COLLECTIONS}
+        return {f"mongo_{c}": self.documents(c) for c in archive.COLLECTIONS}
 
     def raw_feed_tables(self) -> dict[str, DataFrame]:
         return {
@@ -160,6 +180,12 @@ class Warehouse:
 
     # -- staging and marts ----------------------------------------------------
 
+    @cached_property
+    def staging_plans(self) -> Staging:
+        """Staging models as plans over the raw tables."""
+        feed = {feeds.VOB.name: lambda: self.raw_vob, feeds.BILLING.name: lambda: self.raw_billing, feeds.ROSTER.name: lambda: self.raw_roster}
+        return Staging.from_raw(self.documents, lambda name: feed[name]())
+
     @cached_property
     def stg(self) -> Staging:
         """Staging models, each written to the store the first time it is used.
@@ -168,10 +194,9 @@ class Warehouse:
         filters read columns instead of re-parsing documents in a pushed-down
         Filter.
         """
-        plans = Staging.from_raw(lambda: self.raw_docs, lambda: self.raw_vob, lambda: self.raw_billing, lambda: self.raw_roster)
 
         def model(name: str):
-            return lambda: self.materialize(f"stg_{name}", getattr(plans, name))
+            return lambda: self.materialize(f"stg_{name}", getattr(self.staging_plans, name))
 
         return Staging(**{name: model(name) for name in MODEL_NAMES})
 
@@ -181,19 +206,19 @@ class Warehouse:
 
     @cached_property
     def enrollment_funnel(self) -> DataFrame:
-        return marts.mart_enrollment_funnel(self.stg)
+        return self.materialize("mart_enrollment_funnel", marts.mart_enrollment_funnel(self.stg))
 
     @cached_property
     def billable_activity(self) -> DataFrame:
-        return marts.mart_billable_activity(self.patient_month)
+        return self.materialize("mart_billable_activity", marts.mart_billable_activity(self.patient_month))
 
     @cached_property
     def customer_performance(self) -> DataFrame:
-        return marts.mart_customer_performance(self.patient_month)
+        return self.materialize("mart_customer_performance", marts.mart_customer_performance(self.patient_month))
 
     @cached_property
     def data_quality_issues(self) -> DataFrame:
-        return quality.mart_data_quality_issues(self.stg)
+        return self.materialize("mart_data_quality_issues", quality.mart_data_quality_issues(self.stg))
 
     def observed_months(self) -> DataFrame:
         s = self.stg
@@ -233,23 +258,6 @@ class Warehouse:
             self.stg, self.patient_month, self.enrollment_funnel, self.billable_report, self.utilization_report, self.dq_report
         )
 
-    # -- ingest outcome -------------------------------------------------------
-
-    def ingest_outcome(self) -> DataFrame:
-        """One row per loader: the feed loader runs only when the archive load succeeded."""
-        runs = self.load_runs
-        archive_ok = runs.where((F.col("source_type") == audit.MONGO_ARCHIVE) & (F.col("status") == "SUCCEEDED")).select(
-            F.count(F.lit(1))
-        ).scalar() > 0
-        ran = (F.col("source_type") == audit.MONGO_ARCHIVE) | archive_ok
-        return runs.select(
-            "source_type",
-            F.when(ran, F.col("status")).otherwise(F.lit("NOT_RUN")).alias("status"),
-            F.when(ran, F.col("records_loaded")).otherwise(F.lit(0)).cast("bigint").alias("records_loaded"),
-            F.when(ran, F.col("records_rejected")).otherwise(F.lit(0)).cast("bigint").alias("records_rejected"),
-            F.when(ran, F.col("files_loaded")).otherwise(F.lit(0)).cast("bigint").alias("files_loaded"),
-        )
-
 
 # ---------------------------------------------------------------------------
 # Publishing
@@ -262,23 +270,25 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     writer.parquet(path)
 
 
-def publish_raw(wh: Warehouse, root: str) -> dict[str, str]:
-    """Write the raw document table (partitioned by collection), the raw feeds and the audit log."""
+def ingest(wh: Warehouse, root: str) -> DataFrame:
+    """Load the archive, then the feeds if that succeeded; one row per loader.
+
+    Raw tables under ``root`` are replaced whole and the audit log there grows.
+    A loader that a failure kept from running writes nothing.  Columns:
+    ``source_type, status, records_loaded, records_rejected, files_loaded``.
+    """
     base = root.rstrip("/")
-    paths = {
-        "raw_documents": f"{base}/raw/documents",
-        **{spec.table_name: f"{base}/raw/{spec.table_name}" for spec in feeds.FEEDS},
-        "load_runs": f"{base}/audit/load_runs",
-        "file_load_history": f"{base}/audit/file_load_history",
-        "load_errors": f"{base}/audit/load_errors",
-    }
-    _write(wh.raw_docs, paths["raw_documents"], ["source_collection"])
-    for spec in feeds.FEEDS:
-        _write(wh.raw_feed_tables()[spec.table_name], paths[spec.table_name])
-    _write(wh.load_runs.drop("files_loaded"), paths["load_runs"])
-    _write(wh.file_load_history, paths["file_load_history"])
-    _write(wh.load_errors.drop("file_path"), paths["load_errors"])
-    return paths
+    spark = wh.sources.lines.sparkSession
+    _write(wh.raw_docs, f"{base}/raw/documents", ["source_collection"])
+    runs = [wh.log_archive_load(f"{base}/audit")]
+    if runs[0].status == "SUCCEEDED":
+        for name, table in wh.raw_feed_tables().items():
+            _write(table, f"{base}/raw/{name}")
+        runs.append(wh.log_feed_load(f"{base}/audit"))
+    rows = [(r.source_type, r.status, r.records_loaded, r.records_rejected, r.files_loaded) for r in runs]
+    if len(rows) == 1:
+        rows.append((audit.CSV, "NOT_RUN", 0, 0, 0))
+    return spark.createDataFrame(rows, "source_type string, status string, records_loaded bigint, records_rejected bigint, files_loaded bigint")
 
 
 def build(spark: SparkSession, wh: Warehouse, root: str) -> DataFrame:
@@ -290,15 +300,8 @@ def build(spark: SparkSession, wh: Warehouse, root: str) -> DataFrame:
     object reaches the driver.
     """
     base = root.rstrip("/")
-    paths = publish_raw(wh, base)
-    raw_docs = spark.read.parquet(paths["raw_documents"])
-    raw_feed = {name: spark.read.parquet(paths[name]) for name in (s.table_name for s in feeds.FEEDS)}
-    stg = Staging.from_raw(
-        raw_docs,
-        raw_feed[feeds.VOB.table_name],
-        raw_feed[feeds.BILLING.table_name],
-        raw_feed[feeds.ROSTER.table_name],
-    )
+    wh.raw_docs  # every collection is staged, so one replay serves them all
+    stg = wh.staging_plans
     counts: list[tuple[str, str, int]] = []
     published: dict[str, DataFrame] = {}
     for name, df in stg.tables().items():

@@ -315,6 +315,11 @@ def replay(lines: DataFrame, files: DataFrame | None = None, base: DataFrame | N
     )
 
 
+def lines_of(lines: DataFrame, collection: str) -> DataFrame:
+    """Lines of one collection's files; the path test reaches the scan as a filter."""
+    return lines.where(F.col("file_path").startswith(f"mongo/{collection}/"))
+
+
 def lines_before(lines: DataFrame, archive_date: dt.date) -> DataFrame:
     """Lines of files dated strictly before ``archive_date``."""
     return lines.where(path_date(F.col("file_path")) < F.lit(archive_date))

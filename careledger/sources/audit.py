@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 MONGO_ARCHIVE = "MONGO_ARCHIVE"
@@ -24,22 +24,6 @@ STAGE_BY_SOURCE = {MONGO_ARCHIVE: "LOAD_MONGO_ARCHIVE", CSV: "LOAD_CSV"}
 RUN_STATUSES = ("RUNNING", "SUCCEEDED", "FAILED", "PARTIAL")
 FILE_STATUSES = ("DISCOVERED", "LOADING", "LOADED", "FAILED", "SKIPPED")
 
-LOAD_RUN_COLUMNS = (
-    "load_run_id",
-    "pipeline_name",
-    "source_type",
-    "source_name",
-    "status",
-    "started_at",
-    "completed_at",
-    "records_read",
-    "records_loaded",
-    "records_rejected",
-    "error_message",
-    "metadata",
-    "created_at",
-)
-
 
 def archive_attempts(outcomes: DataFrame) -> DataFrame:
     """Archive file outcomes in the audit's common shape.
@@ -152,6 +136,33 @@ def load_errors(attempts: DataFrame, run_id: int, source_type: str, occurred_at:
     )
 
 
+def _last_id(spark: SparkSession, path: str, column: str) -> int:
+    """The largest id in a log table; 0 for a table that is not there yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return 0
+    return spark.read.parquet(path).agg(F.max(column)).first()[0] or 0
+
+
+def append_run(attempts: DataFrame, folder: str, source_type: str, source_name: str, started_at: dt.datetime,
+               fingerprints: DataFrame | None = None) -> Row:
+    """Add a finished run, its file history and its errors to the log tables in ``folder``.
+
+    Ids go on from those in the log, so one run at a time may append.  Returns
+    the run's row.
+    """
+    spark = attempts.sparkSession
+    runs, history, errors = (f"{folder}/{name}" for name in ("load_runs", "file_load_history", "load_errors"))
+    run_id = _last_id(spark, runs, "load_run_id") + 1
+    first_file = _last_id(spark, history, "file_load_history_id") + 1
+    first_error = _last_id(spark, errors, "load_error_id") + 1
+    file_history(attempts, run_id, first_file, started_at, fingerprints).write.mode("append").parquet(history)
+    load_errors(attempts, run_id, source_type, started_at, first_error).drop("file_path").write.mode("append").parquet(errors)
+    run = load_run(attempts, run_id, source_type, source_name, started_at)
+    run.drop("files_loaded").write.mode("append").parquet(runs)
+    return run.first()
+
+
 def recent_load_runs(runs: DataFrame, n: int = 10) -> DataFrame:
     """Newest runs by id: source, status and counts."""
     return runs.orderBy(F.col("load_run_id").desc()).limit(n).select(
