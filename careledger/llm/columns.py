@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from careledger.session import checkpoint_dir
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 # ASCII white space: the space and the control characters from tab to carriage return.
 WHITE_SPACE = np.zeros(256, bool)
