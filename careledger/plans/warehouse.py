@@ -102,6 +102,16 @@ class Warehouse:
             self._documents[collection] = self.materialize(f"mongo_{collection}", docs)
         return self._documents[collection]
 
+    def replay_together(self, *collections: str) -> None:
+        """Replay several collections in one pass, before models that need them all."""
+        if self.store is None or "raw_docs" in self.__dict__ or set(collections) & set(self._documents):
+            return
+        own = F.lit(False)
+        for collection in collections:
+            own = own | F.col("file_path").startswith(f"mongo/{collection}/")
+        docs = self.materialize("mongo_" + "_".join(sorted(collections)), archive.replay(self.sources.lines.where(own), self.archive_files), ["source_collection"])
+        self._documents |= {c: docs.where(F.col("source_collection") == c) for c in collections}
+
     # -- feed loader ----------------------------------------------------------
 
     @cached_property
@@ -202,6 +212,7 @@ class Warehouse:
 
     @cached_property
     def patient_month(self) -> DataFrame:
+        self.replay_together(*(c for c in archive.COLLECTIONS if c != "coordinator_notes"))
         return self.materialize("mart_patient_month", marts.mart_patient_month(self.stg))
 
     @cached_property
@@ -218,6 +229,7 @@ class Warehouse:
 
     @cached_property
     def data_quality_issues(self) -> DataFrame:
+        self.replay_together("customers", "providers", "patients", "enrollments", "consents", "device_orders")
         return self.materialize("mart_data_quality_issues", quality.mart_data_quality_issues(self.stg))
 
     def observed_months(self) -> DataFrame:
