@@ -3,8 +3,11 @@
 The earliest occurrence of a line stays.  A later line goes when it is equal,
 or when one word put in, left out or replaced turns it into an earlier line.
 Such pairs are found by their deletion neighbourhoods: each line sends a hash
-of itself and of what is left when any one of its words is deleted, and lines
-with a hash in common are compared.
+of itself and of what is left when any one of its words is deleted.  Lines
+with a hash in common differ by one replaced word if they lack the same place,
+and by one more word if the hash is that of a whole line, so the earliest line
+of each kind tells whether a line has an earlier partner, however many share
+the hash.
 
 Only lines that can have a partner send those hashes: three quarters of a line
 stay as they are when a word is edited, so a partner shares them.
@@ -19,7 +22,7 @@ from careledger.llm.columns import written
 
 LEAST_WORDS = 8  # shorter lines are compared for equality only
 BROADCAST_ROWS = 1_000_000  # rows of a few numbers each
-_LOW = 0xFFFFFFFF
+_WHOLE, _CUT = -1, -2  # in the role of a deleted word's place: a whole line, and a line without any one word
 
 
 def without_repeated_lines(documents: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
@@ -90,48 +93,44 @@ def _comparable(lines: DataFrame) -> DataFrame:
 def _near_earlier(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``line`` of candidates that one word's edit turns into an earlier one."""
     worded = texts.join(_small(candidates), "line").groupBy("line").agg(F.first("first").alias("first"), F.first("text").alias("text"))
-    worded = written(worded).select("line", "first", F.split("text", " ").alias("words"))
-    variants = _neighbourhoods(worded)
-    earliest = variants.groupBy("variant").agg(F.min("first").alias("earliest"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
-    pairs = variants.join(_small(earliest), "variant").where("earliest < first").select(F.col("first.line").alias("line"), F.col("earliest.line").alias("other")).distinct()
-    others = worded.select(F.col("line").alias("other"), F.col("words").alias("other_words"))
-    compared = pairs.join(worded.select("line", "words"), "line").join(others, "other")
-    return compared.where(_one_edit(F.col("words"), F.col("other_words"))).select("line").distinct()
+    variants = _neighbourhoods(written(worded))
+    shared = variants.groupBy("variant").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("variant")
+    common = written(variants.join(_small(shared), "variant", "left_semi"))
+    whole = F.col("place") == _WHOLE
+    as_earlier = F.when(whole, F.array("place")).otherwise(F.array("place", F.lit(_CUT)))
+    as_later = F.when(whole, F.array(F.lit(_CUT))).otherwise(F.array("place", F.lit(_WHOLE)))
+    earliest = common.select("variant", "first", F.explode(as_earlier).alias("role")).groupBy("variant", "role").agg(F.min("first").alias("earliest"))
+    later = common.select("variant", "first", "line", F.explode(as_later).alias("role"))
+    return later.join(_small(earliest), ["variant", "role"]).where("earliest < first").select("line").distinct()
 
 
 def _neighbourhoods(worded: DataFrame) -> DataFrame:
-    """A row for the hash of each line and of what is left after deleting each of its words.
+    """A row for the hash of each line and of what is left after deleting each of its words, with the deleted word's place.
 
-    A hash is taken from sums over all pairs of words that stand side by side,
-    so that deleting a word changes three terms and a long line costs no more
-    for each word than a short one.
+    A hash combines those of all words with their places.  Deleting the next
+    word instead of the one before it changes one word, so running totals of
+    these changes give all hashes of a line.
     """
-    low, high = lambda x: x.bitwiseAND(F.lit(_LOW)), lambda x: F.shiftrightunsigned(x, 32)
-    end, none = F.array(F.lit("\n")), F.lit(0).cast("long")
-    count = F.size("words")
-    pairs = F.zip_with(F.concat(end, "words"), F.concat("words", end), lambda a, b: F.xxhash64(a, F.lit(" "), b))
-    across = F.zip_with(F.concat(end, F.slice("words", 1, count - 1)), F.concat(F.slice("words", 2, count), end), lambda a, b: F.xxhash64(a, F.lit(" "), b))
-    changes = F.arrays_zip(F.slice("pairs", 1, count).alias("before"), F.slice("pairs", 2, count).alias("after"), across.alias("joined"))
-
-    def variant(change: Column) -> Column:
-        sums = [F.col(name) - part(change["before"]) - part(change["after"]) + part(change["joined"]) for name, part in (("low", low), ("high", high))]
-        return F.xxhash64(*sums)
-
-    hashed = worded.select("first", "words", pairs.alias("pairs"))
-    hashed = hashed.withColumn("low", F.aggregate("pairs", none, lambda total, x: total + low(x)))
-    hashed = hashed.withColumn("high", F.aggregate("pairs", none, lambda total, x: total + high(x)))
-    every = F.concat(F.array(F.xxhash64("low", "high")), F.transform(changes, variant))
-    return hashed.select("first", F.explode(F.array_distinct(every)).alias("variant"))
-
-
-def _one_edit(a: Column, b: Column) -> Column:
-    """Whether one word put in, left out or replaced makes two word lists equal."""
-    differ = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False).cast("int")
-    rest = lambda words, start: F.slice(words, F.greatest(start, F.lit(1)), F.greatest(F.size(words), F.lit(1)))
-    longer = F.size(a) - F.size(b)
-    return (
-        (differ == 0)
-        | (longer == 0) & (rest(a, differ + 1) == rest(b, differ + 1))
-        | (longer == 1) & (rest(a, differ + 1) == rest(b, differ))
-        | (longer == -1) & (rest(a, differ) == rest(b, differ + 1))
-    )
+    hashed = worded.select("line", "first", F.split("text", " ").alias("words"))
+    own = F.transform("words", lambda word, k: F.xxhash64(word, k))
+    moved = F.transform("words", lambda word, k: F.xxhash64(word, k - 1))
+    hashed = hashed.select("line", "first", own.alias("own"), moved.alias("moved"))
+    zero = F.lit(0).cast("long")
+    changes = F.transform("moved", lambda x, k: F.when(k == 0, zero).otherwise(x.bitwiseXOR(F.coalesce(F.get("own", k - 1), zero))))
+    total = lambda values: F.aggregate(values, zero, lambda a, x: a.bitwiseXOR(x))
+    without_first = total(F.slice("moved", 2, F.size("moved")))
+    hashed = hashed.select("line", "first", total("own").alias("whole"), without_first.alias("without_first"), _running(changes).alias("changes"))
+    cut = F.transform("changes", lambda x, k: F.struct(x.bitwiseXOR(F.col("without_first")).alias("variant"), k.alias("place")))
+    every = F.concat(F.array(F.struct(F.col("whole").alias("variant"), F.lit(_WHOLE).alias("place"))), cut)
+    return hashed.select("line", "first", F.inline(every))
+
+
+def _running(values: Column) -> Column:
+    """Each value combined with all before it by exclusive or, in a number of passes that grows with the logarithm of their count."""
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values))).cast("int"))
+
+    def further(totals: Column, k: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(totals, lambda x, at: x.bitwiseXOR(F.coalesce(F.get(totals, at - back), F.lit(0).cast("long"))))
+
+    return F.aggregate(passes, values, further)

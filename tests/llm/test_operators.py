@@ -112,6 +112,31 @@ def test_repeated_and_edited_lines_go(spark):
     assert rows[6].text is None and rows[7].text == ""
 
 
+def one_edit(a, b):
+    """Whether one word put in, left out or replaced makes two different word lists equal."""
+    a, b = sorted((a, b), key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b, strict=True)) == 1
+    return any(a == b[:k] + b[k + 1 :] for k in range(len(b)))
+
+
+def test_every_line_one_edit_from_any_earlier_one_goes(spark):
+    # Lines are made up for the test; repeated words make other orders of them look alike.
+    random = np.random.default_rng(5)
+    base = "a b a c a d e a b f g h".split()
+    family = [[*base[:9], "new", *base[9:]], base, ["other", *base], "a c a b a d e a b f g h".split()]
+    for k in range(150):
+        line = list(base)
+        for _ in range(random.integers(1, 3)):
+            place, kind = random.integers(len(line)), random.integers(3)
+            line[place : place + (kind > 0)] = [] if kind == 2 else [f"w{random.integers(40)}"]
+        family.append(line)
+    near = [any(line == x or one_edit(line, x) for x in family[:k]) for k, line in enumerate(family)]
+    rows = lines.without_repeated_lines(texts(spark, *map(" ".join, family))).orderBy("doc_id").collect()
+    assert near[:4] == [False, True, True, False] and sum(near) > 50
+    assert [r.lines_removed == 1 for r in rows] == near
+
+
 def test_toxic_words_are_recognised_when_spelled_apart(spark):
     # Insults and fillers are made up for the test.
     random = np.random.default_rng(3)
