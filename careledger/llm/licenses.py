@@ -100,8 +100,6 @@ LICENSES = [
     ("proprietary", r"licenseref-proprietary", "all-rights", r"all-rights-reserved", "all rights reserved", r"all rights reserved"),
 ]
 KINDS = {"tag": 1.0, "address": 0.95, "name": 0.9}  # how sure a detection of each kind is
-# Every keyword that a rule has holds one of these, or stands in a text that names a license.
-HINTS = ["licen", "gnu.org", "opensource.org", "creativecommons", "cc0", "cc by", "cc-by", "bsd", "public domain", "permission is hereby", "all rights reserved", "apache.org", "mozilla.org"]
 
 
 def rules() -> list[dict]:
@@ -159,8 +157,8 @@ def scan(documents: DataFrame, text: str = "text") -> DataFrame:
     after = F.element_at(F.split("_lower", phrase, -1), -1)
     base = F.array_distinct(F.transform("_places", lambda x: F.coalesce(*[F.when(x.startswith(p.split()[0]), label) for p, label in PHRASES.items()])))
     hinted = F.lit(False)
-    for hint in HINTS:
-        hinted = hinted | F.contains("_lower", F.lit(hint))
+    for keyword in sorted({rule["keyword"] for rule in rules()}):
+        hinted = hinted | F.contains("_lower", F.lit(keyword))
     kind = "array<struct<start: int, end: int, place: int, label: string, sure: double>>"
     named = documents.withColumn("_lower", lower).withColumn("_places", places).withColumn("_found", F.when(hinted, detections(F.col("_lower"))).otherwise(F.array().cast(kind)))
     any_place = F.size("_places") > 0

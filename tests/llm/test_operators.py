@@ -84,6 +84,19 @@ def test_licenses_places_and_suppression(spark):
     assert rows[3].labels == "bsd-3-clause" and rows[3].score == 1.0
 
 
+def test_licenses_are_found_by_any_single_mark(spark):
+    marks = {
+        "see eclipse.org/legal/epl-2.0": "epl-2.0",
+        "see wtfpl.net": "wtfpl",
+        "see scripts.sil.org/ofl": "ofl-1.1",
+        "see mariadb.com/bsl11": "busl-1.1",
+        "under MIT No Attribution": "mit-0",
+    }
+    rows = licenses.scan(texts(spark, *marks)).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(marks.values())
+    assert min(r.score for r in rows) >= 0.9
+
+
 def test_languages_are_told_apart(spark):
     labelled = spark.createDataFrame([("the cat and the dog with that thing", "en"), ("der hund und die katze nicht ohne das ding", "de"), (None, "en"), ("x", None)], "text string, lang string")
     prototypes = language.learn(labelled)
