@@ -2,7 +2,8 @@
 
 Every license has signatures of three kinds: its SPDX identifier after a tag,
 its address, and its name or a sentence of its text.  A rule runs only on
-texts that contain its keyword.  Where detections overlap, one that lies
+texts that contain all of its keywords, each of which is a single word that
+every match holds.  Where detections overlap, one that lies
 within another's span is dropped if the other is longer or its rule comes
 first, so "GNU Lesser General Public License" is not also reported as the
 General Public License.
@@ -11,6 +12,8 @@ General Public License.
 from __future__ import annotations
 
 import json
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases whose places are counted, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# label; SPDX identifier; keyword of the address and its pattern; keyword of the name and its pattern.
+# label; SPDX identifier; keywords of the address and its pattern; keywords of the name and its pattern.
 # Texts are lower-cased, and a space in a pattern stands for any white space.  Special licenses come first.
 LICENSES = [
     ("agpl-3.0", r"agpl-3\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/agpl(-3\.0)?", "affero", r"(gnu )?affero general public license,?( (version|v)\.? ?3(\.0)?)?"),
@@ -29,12 +32,12 @@ LICENSES = [
     ("lgpl-3.0", r"lgpl-3\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/lgpl(-3\.0)?", "lesser", r"(gnu )?lesser general public license,? (version|v)\.? ?3(\.0)?"),
     ("lgpl-2.1", r"lgpl-2\.1(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/old-licenses/lgpl-2\.1", "lesser", r"(gnu )?lesser general public license,? (version|v)\.? ?2\.1"),
     ("lgpl", r"lgpl", "gnu.org", r"gnu\.org/copyleft/lesser", "lesser", r"(gnu )?lesser general public license"),
-    ("lgpl-2.0", r"lgpl-2\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/old-licenses/lgpl-2\.0", "library general", r"(gnu )?library general public license"),
-    ("gpl-3.0", r"gpl-3\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/gpl(-3\.0)?", "general public", r"(gnu )?general public license,? (version|v)\.? ?3(\.0)?"),
-    ("gpl-2.0", r"gpl-2\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/old-licenses/gpl-2\.0", "general public", r"(gnu )?general public license,? (version|v)\.? ?2(\.0)?"),
-    ("gpl-1.0", r"gpl-1\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/old-licenses/gpl-1\.0", "general public", r"(gnu )?general public license,? (version|v)\.? ?1(\.0)?"),
-    ("gfdl-1.3", r"gfdl-1\.3(-only|-or-later)?", "gnu.org", r"gnu\.org/licenses/fdl(-1\.3)?", "free documentation", r"(gnu )?free documentation license,? (version|v)\.? ?1\.3"),
-    ("gfdl-1.2", r"gfdl-1\.2(-only|-or-later)?", "gnu.org", r"gnu\.org/licenses/old-licenses/fdl-1\.2", "free documentation", r"(gnu )?free documentation license,? (version|v)\.? ?1\.2"),
+    ("lgpl-2.0", r"lgpl-2\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/old-licenses/lgpl-2\.0", "library general license", r"(gnu )?library general public license"),
+    ("gpl-3.0", r"gpl-3\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/gpl(-3\.0)?", "general public license", r"(gnu )?general public license,? (version|v)\.? ?3(\.0)?"),
+    ("gpl-2.0", r"gpl-2\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/old-licenses/gpl-2\.0", "general public license", r"(gnu )?general public license,? (version|v)\.? ?2(\.0)?"),
+    ("gpl-1.0", r"gpl-1\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/old-licenses/gpl-1\.0", "general public license", r"(gnu )?general public license,? (version|v)\.? ?1(\.0)?"),
+    ("gfdl-1.3", r"gfdl-1\.3(-only|-or-later)?", "gnu.org", r"gnu\.org/licenses/fdl(-1\.3)?", "free documentation license", r"(gnu )?free documentation license,? (version|v)\.? ?1\.3"),
+    ("gfdl-1.2", r"gfdl-1\.2(-only|-or-later)?", "gnu.org", r"gnu\.org/licenses/old-licenses/fdl-1\.2", "free documentation license", r"(gnu )?free documentation license,? (version|v)\.? ?1\.2"),
     ("apache-2.0", r"apache-2\.0", "apache.org", r"apache\.org/licenses/license-2\.0", "apache", r"apache( software)? license,? ?(version|v)?\.? ?2(\.0)?"),
     ("apache-1.1", r"apache-1\.1", "apache.org", r"apache\.org/licenses/license-1\.1", "apache", r"apache( software)? license,? ?(version|v)?\.? ?1\.1"),
     ("apache-1.0", r"apache-1\.0", "apache.org", r"apache\.org/licenses/license-1\.0", "apache", r"apache( software)? license,? ?(version|v)?\.? ?1\.0"),
@@ -43,8 +46,9 @@ LICENSES = [
     ("isc", r"isc", "opensource.org", r"opensource\.org/licen[sc]es?/isc", "isc licen", r"isc licen[sc]e"),
     ("bsd-4-clause", r"bsd-4-clause", "bsd-4", r"spdx\.org/licenses/bsd-4-clause", "bsd", r"(4|four)[- ]clause bsd|bsd[- ](4|four)[- ]clause|original bsd license"),
     ("bsd-3-clause", r"bsd-3-clause", "opensource.org", r"opensource\.org/licen[sc]es?/bsd-3-clause", "bsd", r"(3|three)[- ]clause bsd|bsd[- ](3|three)[- ]clause|(new|modified|revised) bsd license"),
+    # "Simplified license" means this one only where the text also says BSD.
     ("bsd-2-clause", r"bsd-2-clause", "opensource.org", r"opensource\.org/licen[sc]es?/bsd-2-clause", "bsd", r"(2|two)[- ]clause bsd|bsd[- ](2|two)[- ]clause|(simplified|freebsd) (bsd )?license"),
-    ("0bsd", r"0bsd", "0bsd", r"opensource\.org/licen[sc]es?/0bsd", "zero", r"(zero|0)[- ]clause bsd"),
+    ("0bsd", r"0bsd", "0bsd", r"opensource\.org/licen[sc]es?/0bsd", "clause bsd", r"(zero|0)[- ]clause bsd"),
     ("bsd", r"bsd", "opensource.org", r"opensource\.org/licen[sc]es?/bsd-license", "bsd", r"bsd(-style)? licen[sc]ed?"),
     ("mpl-2.0", r"mpl-2\.0", "mozilla.org", r"mozilla\.org/(en-us/)?mpl/2\.0", "mozilla", r"mozilla public license,? (version|v)?\.? ?2(\.0)?"),
     ("mpl-1.1", r"mpl-1\.1", "mozilla.org", r"mozilla\.org/(en-us/)?mpl/1\.1", "mozilla", r"mozilla public license,? (version|v)?\.? ?1\.1"),
@@ -52,9 +56,9 @@ LICENSES = [
     ("epl-2.0", r"epl-2\.0", "eclipse.org", r"eclipse\.org/legal/epl-2\.0|eclipse\.org/legal/epl-v20", "eclipse", r"eclipse public license,? ?-? ?(version|v)?\.? ?2(\.0)?"),
     ("epl-1.0", r"epl-1\.0", "eclipse.org", r"eclipse\.org/legal/epl-v10", "eclipse", r"eclipse public license,? ?-? ?(version|v)?\.? ?1(\.0)?"),
     ("edl-1.0", r"edl-1\.0", "eclipse.org", r"eclipse\.org/org/documents/edl-v10", "eclipse", r"eclipse distribution license"),
-    ("cddl-1.1", r"cddl-1\.1", "cddl", r"glassfish\.java\.net/public/cddl\+gpl_1_1", "common development", r"common development and distribution license( \(cddl\))?,? (version|v)?\.? ?1\.1"),
-    ("cddl-1.0", r"cddl-1\.0", "cddl", r"opensource\.org/licen[sc]es?/cddl-?1?", "common development", r"common development and distribution license"),
-    ("cpl-1.0", r"cpl-1\.0", "cpl", r"opensource\.org/licen[sc]es?/cpl1?\.0", "common public", r"common public license"),
+    ("cddl-1.1", r"cddl-1\.1", "cddl", r"glassfish\.java\.net/public/cddl\+gpl_1_1", "common development license", r"common development and distribution license( \(cddl\))?,? (version|v)?\.? ?1\.1"),
+    ("cddl-1.0", r"cddl-1\.0", "cddl", r"opensource\.org/licen[sc]es?/cddl-?1?", "common development license", r"common development and distribution license"),
+    ("cpl-1.0", r"cpl-1\.0", "cpl", r"opensource\.org/licen[sc]es?/cpl1?\.0", "common public license", r"common public license"),
     ("eupl-1.2", r"eupl-1\.2", "europa.eu", r"joinup\.ec\.europa\.eu/\S*eupl\S*1\.?2", "european union public", r"european union public licen[sc]e,? (version|v)?\.? ?1\.2"),
     ("eupl-1.1", r"eupl-1\.1", "europa.eu", r"joinup\.ec\.europa\.eu/\S*eupl\S*1\.?1", "european union public", r"european union public licen[sc]e"),
     ("cecill-2.1", r"cecill-2\.1", "cecill.info", r"cecill\.info/licences/licence_cecill_v2\.1", "cecill", r"cecill( free software)? licen[sc]e"),
@@ -70,10 +74,10 @@ LICENSES = [
     ("cc-by-nc-3.0", r"cc-by-nc-3\.0", "creativecommons.org", r"creativecommons\.org/licenses/by-nc/3\.0", "by-nc", r"cc[- ]by-nc[- ]3\.0"),
     ("cc-by-nd-4.0", r"cc-by-nd-4\.0", "creativecommons.org", r"creativecommons\.org/licenses/by-nd/4\.0", "by-nd", r"cc[- ]by-nd[- ]4\.0"),
     ("cc-by-nd-3.0", r"cc-by-nd-3\.0", "creativecommons.org", r"creativecommons\.org/licenses/by-nd/3\.0", "by-nd", r"cc[- ]by-nd[- ]3\.0"),
-    ("cc-by-sa-4.0", r"cc-by-sa-4\.0", "creativecommons.org", r"creativecommons\.org/licenses/by-sa/4\.0", "sharealike", r"(creative commons )?attribution-sharealike 4\.0|cc[- ]by-sa[- ]4\.0"),
+    ("cc-by-sa-4.0", r"cc-by-sa-4\.0", "creativecommons.org", r"creativecommons\.org/licenses/by-sa/4\.0", "4.0", r"(creative commons )?attribution-sharealike 4\.0|cc[- ]by-sa[- ]4\.0"),
     ("cc-by-sa-3.0", r"cc-by-sa-3\.0", "creativecommons.org", r"creativecommons\.org/licenses/by-sa/3\.0", "by-sa", r"cc[- ]by-sa[- ]3\.0"),
-    ("cc-by-4.0", r"cc-by-4\.0", "creativecommons.org", r"creativecommons\.org/licenses/by/4\.0", "cc", r"(creative commons )?attribution 4\.0( international)?|cc[- ]by[- ]4\.0"),
-    ("cc-by-3.0", r"cc-by-3\.0", "creativecommons.org", r"creativecommons\.org/licenses/by/3\.0", "cc", r"(creative commons )?attribution 3\.0( unported)?|cc[- ]by[- ]3\.0"),
+    ("cc-by-4.0", r"cc-by-4\.0", "creativecommons.org", r"creativecommons\.org/licenses/by/4\.0", "4.0", r"(creative commons )?attribution 4\.0( international)?|cc[- ]by[- ]4\.0"),
+    ("cc-by-3.0", r"cc-by-3\.0", "creativecommons.org", r"creativecommons\.org/licenses/by/3\.0", "3.0", r"(creative commons )?attribution 3\.0( unported)?|cc[- ]by[- ]3\.0"),
     ("unlicense", r"unlicense", "unlicense.org", r"unlicense\.org", "unencumbered", r"this is free and unencumbered software released into the public domain"),
     ("wtfpl", r"wtfpl", "wtfpl.net", r"wtfpl\.net", "what the fuck", r"do what the fuck you want to public license"),
     ("zlib", r"zlib", "zlib", r"zlib\.net/zlib_license|opensource\.org/licen[sc]es?/zlib", "zlib", r"zlib(/libpng)? license"),
@@ -89,7 +93,7 @@ LICENSES = [
     ("postgresql", r"postgresql", "postgresql.org", r"postgresql\.org/about/licen[cs]e", "postgresql licen", r"postgresql licen[cs]e"),
     ("openssl", r"openssl", "openssl.org", r"openssl\.org/source/license", "openssl", r"openssl license"),
     ("ncsa", r"ncsa", "opensource.org", r"opensource\.org/licen[sc]es?/ncsa", "ncsa", r"(university of illinois/)?ncsa open source license"),
-    ("ms-pl", r"ms-pl", "microsoft.com", r"opensource\.org/licen[sc]es?/ms-pl|microsoft\.com/\S*ms-pl", "microsoft public", r"microsoft public license"),
+    ("ms-pl", r"ms-pl", "ms-pl", r"opensource\.org/licen[sc]es?/ms-pl|microsoft\.com/\S*ms-pl", "microsoft public", r"microsoft public license"),
     ("ms-rl", r"ms-rl", "opensource.org", r"opensource\.org/licen[sc]es?/ms-rl", "microsoft reciprocal", r"microsoft reciprocal license"),
     ("odbl-1.0", r"odbl-1\.0", "opendatacommons.org", r"opendatacommons\.org/licenses/odbl", "open database", r"open database license"),
     ("odc-by-1.0", r"odc-by-1\.0", "opendatacommons.org", r"opendatacommons\.org/licenses/by", "open data commons", r"open data commons attribution license"),
@@ -107,13 +111,13 @@ def rules() -> list[dict]:
     tag = r"spdx-license-identifier:\s*"
     kinds = {
         "tag": [(label, "spdx-license-identifier", f"{tag}{identifier}(?![\\w.+-])") for label, identifier, *_ in LICENSES],
-        "address": [(label, keyword, pattern) for label, _, keyword, pattern, *_ in LICENSES],
-        "name": [(label, keyword, rf"(?<!\w)(?:{pattern})(?!\w)".replace(" ", r"\s+").replace(r"\s+?", r"\s*")) for label, *_, keyword, pattern in LICENSES],
+        "address": [(label, keywords, pattern) for label, _, keywords, pattern, *_ in LICENSES],
+        "name": [(label, keywords, rf"(?<!\w)(?:{pattern})(?!\w)".replace("[- ]", "(-| )").replace(" ", r"\s+").replace(r"\s+?", r"\s*")) for label, *_, keywords, pattern in LICENSES],
     }
-    found = [(label, kind, keyword, pattern) for kind, group in kinds.items() for label, keyword, pattern in group]
+    found = [(label, kind, keywords, pattern) for kind, group in kinds.items() for label, keywords, pattern in group]
     return [
-        {"place": place, "label": label, "sure": KINDS[kind], "keyword": keyword, "pattern": pattern}
-        for place, (label, kind, keyword, pattern) in enumerate(found)
+        {"place": place, "label": label, "sure": KINDS[kind], "keywords": keywords.split(), "pattern": pattern}
+        for place, (label, kind, keywords, pattern) in enumerate(found)
     ]
 
 
@@ -127,8 +131,8 @@ def _spans(text: Column, rule: Column) -> Column:
 
 def detections(text: Column) -> Column:
     """The detections in a lower-cased text that no other suppresses: ``start``, ``end``, ``place``, ``label``, ``sure``."""
-    table = F.from_json(F.lit(json.dumps(rules())), "array<struct<place: int, label: string, sure: double, keyword: string, pattern: string>>")
-    found = F.flatten(F.transform(F.filter(table, lambda rule: F.contains(text, rule["keyword"])), lambda rule: _spans(text, rule)))
+    table = F.from_json(F.lit(json.dumps(rules())), "array<struct<place: int, label: string, sure: double, keywords: array<string>, pattern: string>>")
+    found = F.flatten(F.transform(F.filter(table, lambda rule: F.forall(rule["keywords"], lambda x: F.contains(text, x))), lambda rule: _spans(text, rule)))
 
     def suppressed(x: Column, y: Column) -> Column:
         longer = y["end"] - y["start"] > x["end"] - x["start"]
@@ -157,8 +161,8 @@ def scan(documents: DataFrame, text: str = "text") -> DataFrame:
     after = F.element_at(F.split("_lower", phrase, -1), -1)
     base = F.array_distinct(F.transform("_places", lambda x: F.coalesce(*[F.when(x.startswith(p.split()[0]), label) for p, label in PHRASES.items()])))
     hinted = F.lit(False)
-    for keyword in sorted({rule["keyword"] for rule in rules()}):
-        hinted = hinted | F.contains("_lower", F.lit(keyword))
+    for keywords in sorted({tuple(rule["keywords"]) for rule in rules()}):
+        hinted = hinted | reduce(and_, [F.contains("_lower", F.lit(x)) for x in keywords])
     kind = "array<struct<start: int, end: int, place: int, label: string, sure: double>>"
     named = documents.withColumn("_lower", lower).withColumn("_places", places).withColumn("_found", F.when(hinted, detections(F.col("_lower"))).otherwise(F.array().cast(kind)))
     any_place = F.size("_places") > 0

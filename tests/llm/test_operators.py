@@ -97,6 +97,56 @@ def test_licenses_are_found_by_any_single_mark(spark):
     assert min(r.score for r in rows) >= 0.9
 
 
+def spellings(pattern):
+    """Strings that a signature matches, with and without its optional parts, and with line breaks for spaces."""
+
+    def alternatives(at):
+        found, heads = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                found, heads, at = found + heads, [""], at + 1
+                continue
+            if pattern[at] == "(":
+                part, at = alternatives(at + 1)
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                part, at = list(pattern[at + 1 : end]), end
+            elif pattern.startswith(r"\S*", at):
+                part, at = [""], at + 2
+            else:
+                at += pattern[at] == "\\"
+                part = [pattern[at]]
+            at += 1
+            if pattern[at : at + 1] == "?":
+                part, at = [*part, ""], at + 1
+            heads = [a + b for a in heads for b in part]
+        return found + heads, at
+
+    return [x.replace(" ", "\n  ") for x in alternatives(0)[0]]
+
+
+def test_license_keywords_stand_in_every_match():
+    for label, _, address_words, address, name_words, name in licenses.LICENSES:
+        for keywords, pattern in ((address_words, address), (name_words, name)):
+            for spelling in spellings(pattern):
+                if spelling.split() != ["simplified", "license"]:
+                    assert all(x in spelling for x in keywords.split()), (label, spelling)
+
+
+def test_licenses_are_found_across_line_breaks(spark):
+    wrapped = {
+        "GNU General\nPublic License version 3": "gpl,gpl-3.0",
+        "Permission is\n hereby granted, free of charge, to any\nperson obtaining a copy": "mit",
+        "SIL Open\nFont License": "ofl-1.1",
+        "All rights\nreserved": "proprietary",
+        "Creative Commons\nAttribution 4.0 International License": "cc-by-4.0",
+        "CC-BY-SA-4.0": "cc-by-sa-4.0",
+        "CC\n  BY 4.0": "cc-by-4.0",
+    }
+    rows = licenses.scan(texts(spark, *wrapped)).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(wrapped.values())
+
+
 def test_languages_are_told_apart(spark):
     labelled = spark.createDataFrame([("the cat and the dog with that thing", "en"), ("der hund und die katze nicht ohne das ding", "de"), (None, "en"), ("x", None)], "text string, lang string")
     prototypes = language.learn(labelled)
