@@ -32,6 +32,7 @@ TABLE_BITS = 22
 THRESHOLD = 0.7
 CLEAN_COST = 3  # what a clean text taken for toxic costs, where a toxic one taken for clean costs 1
 SCORED_BYTES = 1 << 18  # of text at a time; scoring takes about a hundred times as much memory
+FREQUENT = 10  # times that a toxic word is more frequent in toxic than in clean texts, at least
 EXAMPLES = 10_000  # words of a kind that the machine learns from, at most
 
 _OFFSETS = [(0, *rest) for rest in combinations(range(1, SPAN), LENGTH - 1)]
@@ -154,10 +155,11 @@ def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", landmar
     """A model from texts labelled 1 (toxic) or 0; ``None`` when a class has no text.
 
     ``labelled`` should be a sample, as :func:`sample_labels` takes it; equal
-    texts count once.  The toxic examples are the fewest words
-    never seen in clean texts that together account for the toxic ones; the
-    clean examples are words of clean texts, first any, then also those that
-    look most toxic to a first machine.  Near-copies mostly share their
+    texts count once.  The toxic examples are the fewest words that are much
+    more frequent in toxic than in clean texts and together account for the
+    toxic ones, so a clean text may quote an insult or have a wrong label.  The
+    clean examples are other words of clean texts, first any, then also those
+    that look most toxic to a first machine.  Near-copies mostly share their
     smallest word hash, so they count as one text.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic")).where("toxic in (0, 1) and text is not null")
@@ -166,10 +168,14 @@ def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", landmar
     words = words.withColumn("family", F.array_min(F.transform("words", lambda x: F.xxhash64(x))))
     words = words.select("toxic", "family", F.explode("words").alias("word")).where(F.length("word").between(LENGTH, 40)).distinct()
     counted = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).checkpoint()
-    suspects = counted.where("clean = 0 and toxic >= 2").orderBy(F.desc("toxic"), "word").limit(EXAMPLES)
+    families = {x["toxic"]: x["count"] for x in words.select("toxic", "family").distinct().groupBy("toxic").count().collect()}
+    # Two standard deviations are added to a clean count, as a few texts say little about how frequent a word is.
+    most_clean = (F.col("clean") + 2 * F.sqrt("clean")) * (FREQUENT * families.get(1, 0))
+    telling = (F.col("toxic") >= 2) & (F.col("toxic") * families.get(0, 0) >= most_clean)
+    suspects = counted.where(telling).orderBy(F.desc("toxic"), "word").limit(EXAMPLES)
     texts = words.join(suspects.select("word"), "word").groupBy("family").agg(F.collect_set("word").alias("words"))
     bad = _explaining([set(x["words"]) for x in texts.collect()])
-    seen_clean = counted.where("clean > 0").select("word")
+    seen_clean = counted.where((F.col("clean") > 0) & ~telling).select("word")
     clean = [x["word"] for x in seen_clean.orderBy(F.xxhash64("word")).limit(EXAMPLES).collect()]
     if not bad or not clean:
         return None

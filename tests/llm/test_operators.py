@@ -213,6 +213,16 @@ def test_toxic_words_are_recognised_when_spelled_apart(spark):
     assert toxicity.score(frame, None).where("score > 0").count() == 0
 
 
+def test_toxic_words_are_learned_although_clean_texts_quote_them(spark):
+    # Insults and fillers are made up for the test.
+    random = np.random.default_rng(4)
+    filler = lambda: " ".join("".join(random.choice(["ba", "do", "ki", "mu", "re", "so"], 3)) for _ in range(12))
+    rows = [(f"{filler()} grumpfel" if k % 2 else filler(), k % 2) for k in range(200)]
+    model = toxicity.learn(spark.createDataFrame([*rows, (f"{filler()} grumpfel", 0)], "text string, toxic int"))
+    scores = [r.score for r in toxicity.score(texts(spark, f"{filler()} grumpfel", filler()), model).orderBy("doc_id").collect()]
+    assert scores[0] > 0.7 > scores[1]
+
+
 def test_near_duplicates_equal_brute_force(spark, documents):
     grouped = simhash.near_duplicates(documents, F.col("doc_id"), 3, 3).collect()
     prints = {r.key: r.fingerprint for r in grouped}
