@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from careledger.llm.columns import schema_with, slices
 
 LENGTH = 4  # letters in a sequence
-SPAN = 6  # letters from a sequence's first to its last, at most
+SPAN = 2 * LENGTH - 1  # letters from a sequence's first to its last, at most: one may be put in between any two
 DECAY = 0.5  # weight of each skipped letter
 TABLE_BITS = 22
 THRESHOLD = 0.7
@@ -56,7 +56,8 @@ class Letters:
 
     Words are what white space separates, with one space before them, so that
     a sequence can tell the start of a word.  Single characters that single
-    spaces separate are taken as one word, as in spaced-out spelling.
+    spaces separate are taken as one word, as in spaced-out spelling, and
+    punctuation marks between single letters are left out.
     """
 
     def __init__(self, texts: list[str | None]):
@@ -66,10 +67,13 @@ class Letters:
         blank = (code <= 0x20) | (code == 0xA0)
         alone = np.zeros(len(code), bool)
         alone[1:-1] = ~blank[1:-1] & blank[:-2] & blank[2:]
+        mark = (code > 0x20) & (code < 0x7F) & ~((code >= 0x30) & (code <= 0x39) | (code >= 0x61) & (code <= 0x7A))
+        single = np.zeros(len(code), bool)
+        single[1:-1] = ~(blank | mark)[1:-1] & (blank | mark)[:-2] & (blank | mark)[2:]
         joint = np.zeros(len(code), bool)
-        joint[1:-1] = blank[1:-1] & alone[:-2] & alone[2:]
+        joint[1:-1] = blank[1:-1] & alone[:-2] & alone[2:] | mark[1:-1] & single[:-2] & single[2:]
         begins = blank & ~joint
-        kept = ~blank
+        kept = ~blank & ~joint
         kept[:-1] |= begins[:-1] & ~blank[1:]
         word = np.cumsum(begins)[kept]
         code = np.where(blank, 0x20, code)

@@ -209,6 +209,10 @@ def test_toxic_words_are_recognised_when_spelled_apart(spark):
     frame = texts(spark, f"{filler()} grumpfel", f"grum-pfel {filler()}", filler(), None, "")
     scores = [r.score for r in toxicity.score(frame, model).orderBy("doc_id").collect()]
     assert scores[0] > 0.7 and scores[1] > scores[2] and max(scores[2:]) < 0.7
+    apart = texts(spark, f"{filler()} g.r.u.m.p.f.e.l", f"g-r-u-m-p-f-e-l {filler()}", "b.a.d.o.k.i it's a b, c")
+    assert [r.score > 0.7 for r in toxicity.score(apart, model).orderBy("doc_id").collect()] == [True, True, False]
+    shared = [set(np.concatenate([place for place, *_ in toxicity.Letters([x]).sequences()]).tolist()) for x in ("grumpfel", "gxrxuxmxpxfxexl")]
+    assert shared[0] & shared[1]
     assert toxicity.learn(spark.createDataFrame([], "text string, toxic int")) is None
     assert toxicity.score(frame, None).where("score > 0").count() == 0
 
