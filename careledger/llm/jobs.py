@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.llm import bpe, contamination, language, licenses, lines, neighbours, ngram_model, simhash, token_counts, toxicity
-from careledger.llm.columns import in_fold
+from careledger.llm import bpe, contamination, language, licenses, lines, neighbours, ngram_model, shards, simhash, token_counts, toxicity
+from careledger.llm.columns import in_fold, written
 from careledger.session import checkpoint_dir
 
 
@@ -108,6 +108,20 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
+def balanced_shards(spark: SparkSession, folder: str, count: int = 16) -> DataFrame:
+    """Where every document goes when the corpus is dealt into shards of nearly equal bytes.
+
+    A document takes the bytes of its text and one for its end; equal texts
+    stay together, a missing text being equal to an empty one.
+    """
+    text = F.coalesce("text", F.lit(""))
+    sizes = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash")
+    )
+    placed = shards.write(written(sizes), F.col("text_hash"), F.col("size"), count)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
 # Stages of the corpus pipeline: each takes the documents kept so far.
 
 
