@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.llm import bpe, contamination, language, licenses, lines, neighbours, ngram_model, shards, simhash, token_counts, toxicity
+from careledger.llm import bpe, contamination, language, licenses, lines, neighbours, ngram_model, ranked_search, shards, simhash, token_counts, toxicity
 from careledger.llm.columns import in_fold, written
 from careledger.session import checkpoint_dir
 
@@ -108,6 +108,11 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for every benchmark item."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 10)
+
+
 def balanced_shards(spark: SparkSession, folder: str, count: int = 16) -> DataFrame:
     """Where every document goes when the corpus is dealt into shards of nearly equal bytes.
 
