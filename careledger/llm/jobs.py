@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.llm import bpe, contamination, language, licenses, lines, neighbours, ngram_model, ranked_search, shards, simhash, token_counts, toxicity
+from careledger.llm import bpe, contamination, hard_negatives, language, licenses, lines, neighbours, ngram_model, ranked_search, shards, simhash, token_counts, toxicity
 from careledger.llm.columns import in_fold, written
 from careledger.session import checkpoint_dir
 
@@ -108,6 +108,14 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
+def embedding_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth embedding, scored on components in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    # Rounding down would turn values that are not finite into numbers.
+    kept = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    return hard_negatives.mine(embeddings.where(kept).withColumn("embedding", steps), F.col("vec_id") % 100 == 0)
+
+
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that rank highest for every benchmark item."""
     return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 10)
