@@ -8,10 +8,11 @@ other, found farthest first, and each knows the angle that covers all vectors
 below it.  With an anchor's angle to a centre this bounds the inner products of
 the whole node from both sides.
 
-An anchor descends every tree, the node with the highest bound first.  It skips
-nodes that lie outside all of its score windows, or below what it has found in
-them already, and compares the vectors of leaves exactly.  Anchors are taken in
-blocks, each block against all trees.
+Anchors of similar direction descend a tree together, the node with the highest
+bound first.  Each skips the nodes that lie outside all of its score windows,
+or below what it has found in them already; the vectors of a leaf are compared
+exactly, with one matrix product for all anchors that still need it.  Anchors
+are taken in blocks, each block against all trees.
 """
 
 from __future__ import annotations
@@ -32,14 +33,16 @@ TREE_VECTORS = 8192  # about so many vectors in a tree
 LEAF_VECTORS = 256
 CHILDREN = 16
 ANCHORS_AT_ONCE = 20_000
+TOGETHER = 128  # anchors that descend a tree together
 _EXACT = 2**53  # whole numbers up to here are exact as doubles
+_LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 _SLACK = 1e-7  # rounding of angles, as a share of the largest possible score
 
 
 def _numbers(vectors: np.ndarray) -> np.ndarray:
-    """Whole numbers as doubles where products stay exact, else as Python integers."""
+    """Whole numbers as doubles, whose products are faster, if those stay exact; else as integers."""
     most = np.abs(vectors).max(initial=0)
-    return vectors if most * most * max(1, vectors.shape[1]) < _EXACT / 4 else np.vectorize(int, otypes=[object])(vectors)
+    return vectors if most * most * max(1, vectors.shape[1]) < _EXACT / 4 else vectors.astype(np.int64)
 
 
 class CoverTree:
@@ -96,47 +99,62 @@ class CoverTree:
             picked.append(far)
         return homes, picked
 
-    def search(self, anchor: np.ndarray, fits, low: np.ndarray, high: np.ndarray, k: int) -> list[list[tuple[int, int]]]:
-        """The ``k`` best vectors by inner product with ``anchor`` in every window from ``low`` to ``high``.
+    def search(self, anchors: "Anchors", same_label: bool, low: np.ndarray, high: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """The ``k`` best vectors by inner product with each anchor in each of its windows.
 
-        ``fits`` tells from ids and labels which vectors count.  Each window's
-        result lists ``(-score, id)`` in order, so equal scores go by smaller id.
+        ``low`` and ``high`` have a row for each anchor and a column for each
+        window.  Only vectors of the anchor's own label count, or only those of
+        other labels; never the anchor itself.  Returns anchor, window, score
+        and id of what is found; equal scores go by smaller id.
         """
-        anchor = np.asarray(anchor)
-        length = float(np.sqrt(float((anchor * anchor).sum())))
-        most = length * self.norm
-        slack = most * _SLACK + 0.5
-        best: list[list[tuple[int, int]]] = [[] for _ in low]
-        needed = np.array(low, float)  # a score that a vector must reach to enter each window's result
-        waiting = [(-np.inf, 0, np.inf)]  # by highest bound; the lowest bound is negated
+        top = slice(self.child[0], self.child_end[0]) if self.child_end[0] else slice(0, 1)
+        directions = np.argsort((anchors.vectors @ self.centres[top].T).argmax(axis=1), kind="stable")
+        found = [self._descend(anchors, directions[n : n + TOGETHER], same_label, low, high, k) for n in range(0, len(directions), TOGETHER)]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def _descend(self, anchors: "Anchors", group: np.ndarray, same_label: bool, low: np.ndarray, high: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        vectors, ids, labels = anchors.vectors[group], anchors.ids[group], anchors.labels[group]
+        exact = vectors if self.vectors.dtype == float and anchors.exact_as_doubles else vectors.astype(np.int64)
+        lengths = np.sqrt((vectors * vectors).sum(axis=1))
+        most = lengths * self.norm
+        units, slack = vectors / np.where(lengths > 0, lengths, 1)[:, None], most * _SLACK + 0.5
+        needed, high = low[group].copy(), high[group]  # the least score that can still enter each window's result
+        windows = low.shape[1]
+        searches = np.zeros(0, np.int64)  # anchor and window in one number
+        scores, near = searches, searches
+        everyone = np.arange(len(group))
+        waiting = [(0.0, 0, everyone, np.full(len(group), np.inf), np.full(len(group), -np.inf))]
         while waiting:
-            upper, node, lower = heapq.heappop(waiting)
-            if not ((-upper + slack >= needed) & (-lower - slack <= high)).any():
+            _, node, who, upper, lower = heapq.heappop(waiting)
+            wanted = ((upper + slack[who])[:, None] >= needed[who]) & ((lower - slack[who])[:, None] <= high[who])
+            who = who[wanted.any(axis=1)]
+            if not len(who):
                 continue
-            children = slice(self.child[node], self.child_end[node])
-            if children.start < children.stop:
-                apart = np.arccos(np.clip(self.centres[children] @ anchor.astype(float) / (length or 1.0), -1, 1))
-                uppers = most * np.cos(np.maximum(apart - self.angles[children], 0))
-                lowers = most * np.cos(np.minimum(apart + self.angles[children], np.pi))
-                for n, a, b in zip(range(children.start, children.stop), uppers.tolist(), lowers.tolist(), strict=True):
-                    heapq.heappush(waiting, (-a, n, -b))
+            if self.child[node] < self.child_end[node]:
+                children = np.arange(self.child[node], self.child_end[node])
+                apart = np.arccos(np.clip(self.centres[children] @ units[who].T, -1, 1))
+                uppers = most[who] * np.cos(np.maximum(apart - self.angles[children][:, None], 0))
+                lowers = most[who] * np.cos(np.minimum(apart + self.angles[children][:, None], np.pi))
+                for child, one, other in zip(children.tolist(), uppers, lowers, strict=True):
+                    heapq.heappush(waiting, (-float(one.max()), child, who, one, other))
                 continue
             rows = slice(self.first[node], self.last[node])
-            scores = self.vectors[rows] @ anchor
-            near = np.flatnonzero((scores >= needed.min()) & (scores <= high.max()))
-            near = near[fits(self.ids[rows][near], self.labels[rows][near])]
-            if not len(near):
-                continue
-            scores, ids = scores[near], self.ids[rows][near]
-            for window, (least, greatest) in enumerate(zip(needed, high, strict=True)):
-                inside = np.flatnonzero((scores >= least) & (scores <= greatest))
-                if len(inside):
-                    inside = inside[np.lexsort((ids[inside], -scores[inside]))[:k]]
-                    found = [(-int(s), int(i)) for s, i in zip(scores[inside], ids[inside], strict=True)]
-                    best[window] = sorted(best[window] + found)[:k]
-                    if len(best[window]) == k:
-                        needed[window] = -best[window][-1][0]
-        return best
+            products = exact[who] @ self.vectors[rows].T.astype(exact.dtype, copy=False)
+            inside = (products >= needed[who].min(axis=1)[:, None]) & (products <= high[who].max(axis=1)[:, None])
+            inside &= (labels[who][:, None] == self.labels[rows]) == same_label
+            anchor, row = np.nonzero(inside & (ids[who][:, None] != self.ids[rows]))
+            score, anchor = products[anchor, row].astype(np.int64), who[anchor]
+            for window in range(windows):
+                fits = (score >= needed[anchor, window]) & (score <= high[anchor, window])
+                searches = np.concatenate((searches, anchor[fits] * windows + window))
+                scores, near = np.concatenate((scores, score[fits])), np.concatenate((near, self.ids[rows][row[fits]]))
+            order = np.lexsort((near, -scores, searches))
+            searches, scores, near = searches[order], scores[order], near[order]
+            rank = np.arange(len(searches)) - np.searchsorted(searches, searches)
+            last = rank == k - 1
+            needed[np.divmod(searches[last], windows)] = scores[last]
+            searches, scores, near = searches[rank < k], scores[rank < k], near[rank < k]
+        return group[searches // windows], searches % windows, scores, near
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
@@ -165,51 +183,61 @@ def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield tree(size)
 
 
-class _Anchors:
-    """A block of anchors: ``ids``, ``labels`` and ``vectors``."""
+class Anchors:
+    """Anchors with vectors of one length: ``ids``, ``labels`` and ``vectors``."""
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
+        self.ids, self.labels, self.vectors = ids, labels, vectors
+        self.exact_as_doubles = _numbers(vectors).dtype == float
+
 
-    def __init__(self, table: pa.Table):
-        self.ids, self.labels = table["id"].to_numpy(), table["label"].to_numpy()
-        self.vectors = [_numbers(np.array([x], float))[0] for x in table["vector"].to_pylist()]
+def _by_size(table: pa.Table) -> dict[int, Anchors]:
+    sizes = pc.list_value_length(table["vector"]).to_numpy()
+    parts = {size: table.filter(pa.array(sizes == size)) for size in np.unique(sizes).tolist()}
+    return {size: Anchors(x["id"].to_numpy(), x["label"].to_numpy(), _matrix(x["vector"], size)) for size, x in parts.items()}
 
 
 def _positives(shared, k: int):
+    """Each anchor's best vectors of its own label in every tree of a task."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors, everything = shared.value, (np.array([-np.inf]), np.array([np.inf]))
         for batch in batches:
             for size, packed in zip(batch["size"].to_pylist(), batch["tree"], strict=True):
-                tree, found = pickle.loads(packed.as_buffer()), []
-                for own, label, vector in zip(anchors.ids, anchors.labels, anchors.vectors, strict=True):
-                    if len(vector) == size:
-                        best = tree.search(vector, lambda ids, labels, own=own, label=label: (ids != own) & (labels == label), *everything, k)[0]
-                        found += [(own, near, -score) for score, near in best]
-                yield _table(found, ("anchor_id", "positive_id", "positive_score"))
+                anchors = shared.value.get(size)
+                if anchors:
+                    shape = (len(anchors.ids), 1)
+                    anchor, _, scores, near = pickle.loads(packed.as_buffer()).search(anchors, True, np.full(shape, _LOWEST), np.full(shape, _HIGHEST), k)
+                    yield pa.record_batch([anchors.ids[anchor], near, scores], names=["anchor_id", "positive_id", "positive_score"])
 
     return search
 
 
-def _negatives(shared, least_percent: int, k: int):
+def _negatives(shared, k: int):
+    """The best vectors of other labels in every positive's window, in every tree of a task."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors, positives = shared.value
         for batch in batches:
             for size, packed in zip(batch["size"].to_pylist(), batch["tree"], strict=True):
-                tree, found = pickle.loads(packed.as_buffer()), []
-                for own, label, vector in zip(anchors.ids.tolist(), anchors.labels, anchors.vectors, strict=True):
-                    known = positives.get(own)
-                    if known is None or len(vector) != size:
-                        continue
-                    low = np.array([-(-least_percent * score // 100) for _, score in known])
-                    high = np.array([score for _, score in known])
-                    best = tree.search(vector, lambda _, labels, label=label: labels != label, low, high, k)
-                    found += [(own, *positive, near, -score) for positive, window in zip(known, best, strict=True) for score, near in window]
-                yield _table(found, ("anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"))
+                if size in shared.value:
+                    anchors, positives, low, high = shared.value[size]
+                    anchor, window, scores, near = pickle.loads(packed.as_buffer()).search(anchors, False, low, high, k)
+                    columns = [anchors.ids[anchor], positives[anchor, window], high[anchor, window], near, scores]
+                    yield pa.record_batch(columns, names=["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"])
 
     return search
 
 
-def _table(rows: list[tuple], names: tuple[str, ...]) -> pa.RecordBatch:
-    columns = zip(*rows, strict=True) if rows else [()] * len(names)
-    return pa.record_batch([pa.array(x, pa.int64()) for x in columns], names=list(names))
+def _windows(anchors: Anchors, found: pa.Table, positives: int, least_percent: int) -> tuple[Anchors, np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors' positives and the scores that each of them allows; windows without a positive allow none."""
+    order = np.argsort(anchors.ids)
+    ids, rank = found["anchor_id"].to_numpy(), found["rank"].to_numpy() - 1
+    own = np.isin(ids, anchors.ids)
+    at = order[np.searchsorted(anchors.ids[order], ids[own])], rank[own]
+    shape = (len(anchors.ids), positives)
+    near, low, high = np.zeros(shape, np.int64), np.full(shape, _HIGHEST), np.full(shape, _LOWEST)
+    near[at], high[at] = found["positive_id"].to_numpy()[own], found["positive_score"].to_numpy()[own]
+    low[at] = -(-least_percent * high[at] // 100)
+    return anchors, near, low, high
 
 
 def mine(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 5, least_percent: int = 80,
@@ -217,7 +245,7 @@ def mine(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: i
     """Hard negatives for each anchor and each of its positives.
 
     Vectors hold whole numbers, so that scores, their inner products with an
-    anchor, are exact.  An anchor's positives are the ``positives`` other rows
+    anchor, are exact; they must fit 64 bits.  An anchor's positives are the ``positives`` other rows
     of its label that score highest.  A positive's hard negatives are the
     ``negatives`` highest rows of other labels that score at most as high as it
     and at least ``least_percent`` of that.  Columns: ``anchor_id,
@@ -241,16 +269,13 @@ def mine(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: i
     blocks = max(1, -(-anchors.count() // ANCHORS_AT_ONCE))
     result = None
     for block in range(blocks):
-        chosen = _Anchors(anchors.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow())
+        chosen = _by_size(anchors.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow())
         found = trees.mapInArrow(_positives(spark.sparkContext.broadcast(chosen), positives), "anchor_id long, positive_id long, positive_score long")
         best = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
-        found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= positives)
-        nearest: dict[int, list[tuple[int, int]]] = {}
-        for row in found.orderBy("anchor_id", "rank").toLocalIterator():  # a few rows for each anchor of the block
-            nearest.setdefault(row.anchor_id, []).append((row.positive_id, row.positive_score))
-        shared = spark.sparkContext.broadcast((chosen, nearest))
+        nearest = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= positives).toArrow()  # a few rows for each anchor of the block
+        windows = {size: _windows(x, nearest, positives, least_percent) for size, x in chosen.items()}
         found = trees.mapInArrow(
-            _negatives(shared, least_percent, negatives),
+            _negatives(spark.sparkContext.broadcast(windows), negatives),
             "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long",
         )
         best = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")

@@ -39,22 +39,25 @@ def test_equals_comparing_every_pair(spark, rows, monkeypatch):
     assert hard_negatives.mine(frame.limit(0), frame.vec_id % 10 == 0).count() == 0
 
 
-def test_tree_skips_nodes_outside_the_windows(rows):
-    ids, labels = np.array([x[0] for x in rows]), np.array([x[1] for x in rows])
-    vectors = np.array([x[2] for x in rows])
+def test_tree_skips_nodes_outside_the_windows():
+    draw = np.random.default_rng(4)
+    vectors = np.floor((draw.normal(size=(12, 6)) * 400)[draw.integers(0, 12, 3600)] + draw.normal(size=(3600, 6)) * 20)
+    tree = hard_negatives.CoverTree(np.arange(len(vectors)) + 1, np.zeros(len(vectors), np.int64), vectors)
+    anchors = hard_negatives.Anchors(np.array([0]), np.array([1]), vectors[:1])
     compared = []
 
-    def fits(near, _):
-        compared.append(len(near))
-        return np.ones(len(near), bool)
+    class Watched(np.ndarray):
+        def __getitem__(self, rows):
+            part = np.asarray(super().__getitem__(rows))
+            compared.append(len(part))
+            return part
 
-    tree = hard_negatives.CoverTree(np.tile(ids, 4), np.tile(labels, 4), np.tile(vectors, (4, 1)))
-    scores = np.sort(vectors @ vectors[0])
-    low, high = scores[-40], scores[-20]
-    best = tree.search(vectors[0], fits, np.array([low]), np.array([high]), 3)[0]
-    assert [-x for x, _ in best] == [high] * 3
+    tree.vectors = tree.vectors.view(Watched)
+    scores = np.sort(vectors @ vectors[0]).astype(np.int64)
+    _, _, found, _ = tree.search(anchors, False, scores[None, [-40]], scores[None, [-20]], 3)
+    assert found.tolist() == scores[scores <= scores[-20]][:-4:-1].tolist()
     assert len(tree.first) > 16
-    assert sum(compared) < len(tree.ids) / 4
+    assert sum(compared) < len(vectors) / 4
 
 
 def test_large_components_stay_exact(spark):
