@@ -64,7 +64,7 @@ class CoverTree:
         while node < len(nodes):
             first, last = nodes[node][:2]
             if last - first > LEAF_VECTORS and angles[node] > _SLACK:
-                members = order[first:last]
+                members = order[first:last].copy()
                 homes, picked = self._spread(sphere[members])
                 order[first:last] = members[np.argsort(homes, kind="stable")]
                 ends = first + np.cumsum(np.bincount(homes, minlength=len(picked)))
