@@ -28,7 +28,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +52,7 @@ BAD_JSON = "BAD_JSON"
 COLLECTION_MISMATCH = "COLLECTION_MISMATCH"
 MISSING_FIELD = "MISSING_FIELD"
 BAD_TIMESTAMP = "BAD_TIMESTAMP"
+BAD_ENCODING = "BAD_ENCODING"  # of a whole file
 
 RAW_COLUMNS = ("source_collection", "source_id", "extracted_at", "source_updated_at", "raw_doc")
 
@@ -91,6 +92,21 @@ def path_date(file_path: Column) -> Column:
     )
 
 
+def _json_text(line: Column, field: str, text: Column) -> Column:
+    """A field's JSON text, given ``text``, which lacks the quotes of a JSON string.
+
+    The line is parsed once more only where it shows a string for the field.
+    """
+    quoted = F.to_json(F.try_variant_get(F.try_parse_json(line), f"$.{field}", "variant"))
+    return F.when(line.rlike(rf'"{field}"\s*:\s*"'), F.coalesce(quoted, text)).otherwise(text)
+
+
+def _is_number(line: Column, field: str, text: Column) -> Column:
+    """Whether a time that reads like a compact date is a JSON number instead of a string."""
+    value = F.try_variant_get(F.try_parse_json(line), f"$.{field}", "variant")
+    return F.when(text.rlike(r"^\d{8}$"), F.coalesce(F.schema_of_variant(value) != "STRING", F.lit(False))).otherwise(F.lit(False))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse and validate every line.
 
@@ -116,7 +132,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         env["source_collection"].alias("source_collection"),
         env["extracted_at"].alias("extracted_at_text"),
         env["source_updated_at"].alias("source_updated_at_text"),
-        env["raw_doc"].alias("raw_doc"),
+        _json_text(trimmed, "raw_doc", env["raw_doc"]).alias("raw_doc"),
+        (_is_number(trimmed, "extracted_at", env["extracted_at"]) | _is_number(trimmed, "source_updated_at", env["source_updated_at"])).alias("has_number"),
     )
     extracted = parse_iso_timestamp(F.col("extracted_at_text"))
     updated = parse_iso_timestamp(F.col("source_updated_at_text"))
@@ -132,7 +149,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             F.lit(MISSING_FIELD),
         )
         .when(
-            extracted.isNull() | (F.col("source_updated_at_text").isNotNull() & updated.isNull()),
+            F.col("has_number") | extracted.isNull() | (F.col("source_updated_at_text").isNotNull() & updated.isNull()),
             F.lit(BAD_TIMESTAMP),
         )
     )
@@ -176,25 +193,38 @@ def _known_collection(collection: Column, file_path: Column) -> Column:
     )
 
 
+def distinct_numbers(number: str, counts: Column) -> Column:
+    """How many different values a column of one bitmap bucket has in rows where ``counts`` holds.
+
+    Bitmaps are merged before the shuffle, so no row travels by itself.
+    """
+    return F.bitmap_count(F.bitmap_construct_agg(F.when(counts, F.bitmap_bit_position(number))))
+
+
 def summarize_files(lines: DataFrame) -> DataFrame:
     """One row per archive file with what loaders and the audit need.
 
     Columns: ``file_path, file_name, collection, archive_date, line_count``
     (largest line number, blank lines included), ``nonblank_lines``,
     ``first_error_line`` and ``first_error_reason`` (NULL when every line is
-    good).  An unknown collection fails the job.
+    good).  A repeated line number counts once.  An unknown collection fails the
+    job.
     """
-    parsed = parse_lines(lines)
-    per_file = parsed.groupBy("file_path").agg(
+    failed = F.when(F.col("reason").isNotNull(), F.struct("line_number", "reason"))
+    per_stretch = parse_lines(lines).groupBy("file_path", F.bitmap_bucket_number("line_number").alias("stretch")).agg(
         F.first("collection").alias("collection"),
         F.first("archive_date").alias("archive_date"),
-        F.max("line_number").cast("bigint").alias("line_count"),
-        F.count_distinct(F.when(~F.col("is_blank"), F.col("line_number"))).alias("nonblank_lines"),
-        F.min(F.when(F.col("reason").isNotNull(), F.col("line_number"))).alias("first_error_line"),
-        F.min_by(
-            F.col("reason"), F.when(F.col("reason").isNotNull(), F.col("line_number"))
-        ).alias("first_error_reason"),
+        F.max("line_number").alias("last_line"),
+        distinct_numbers("line_number", ~F.col("is_blank")).alias("nonblank_lines"),
+        F.min(failed).alias("first_error"),
     )
+    per_file = per_stretch.groupBy("file_path").agg(
+        F.first("collection").alias("collection"),
+        F.first("archive_date").alias("archive_date"),
+        F.max("last_line").cast("bigint").alias("line_count"),
+        F.sum("nonblank_lines").alias("nonblank_lines"),
+        F.min("first_error").alias("first_error"),
+    ).withColumns({"first_error_line": F.col("first_error.line_number"), "first_error_reason": F.col("first_error.reason")})
     return per_file.select(
         "file_path",
         F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
@@ -231,18 +261,16 @@ def discover_files(lines: DataFrame, archive_date: dt.date | None = None) -> Dat
 
 
 def _file_order():
-    from pyspark.sql import Window
-
     return Window.orderBy("file_path")
 
 
 def first_failed_path(files: DataFrame) -> str | None:
-    """The first file in load order with a bad line, or None when every file is good.
+    """The first file in load order that fails, or None when every file is good.
 
     One value reaches the driver; as a literal it lets later filters on
     ``file_path`` reach the Parquet scan.
     """
-    return files.where(F.col("first_error_line").isNotNull()).agg(F.min("file_path")).first()[0]
+    return files.where(F.col("first_error_reason").isNotNull()).agg(F.min("file_path")).first()[0]
 
 
 def _before(stop: str | None) -> Column:
@@ -399,29 +427,68 @@ def file_fingerprints(lines: DataFrame, partitions: int | None = None) -> DataFr
 
 
 # ---------------------------------------------------------------------------
-# Files on disk
+# Stored files
 
 
-def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
-    """Read ``<root>/mongo/<collection>/date=*/*.jsonl`` into archive lines.
+def stored_lines(files: DataFrame) -> DataFrame:
+    """Numbered lines of files handed over whole as ``(file_path, content)``, content being their bytes.
 
-    Each file is read whole (``wholetext``) and split into numbered lines, so
-    line numbers are exact; the text reader limits one file to 2 GiB.  Paths
-    are reported relative to ``root``; leftover temporary files are ignored.
+    A line ends at a line feed, a carriage return or both; the last one may
+    lack its end.
     """
-    base = root.rstrip("/")
-    files = (
-        spark.read.text(f"{base}/mongo", wholetext=True, pathGlobFilter="*.jsonl", recursiveFileLookup=True)
-        .select(F.col("_metadata.file_path").alias("abs_path"), F.col("value"))
+    text = F.col("content").cast("string")
+    ended = F.regexp_replace(text, r"(?:\r\n|[\r\n])\z", "")
+    pieces = F.when(text != "", F.split(ended, r"\r\n|[\r\n]", -1))
+    return files.select("file_path", F.posexplode(pieces).alias("place", "line")).select(
+        "file_path", (F.col("place") + 1).alias("line_number"), "line"
     )
-    rel = F.regexp_extract(F.col("abs_path"), r"(mongo/[^/]+/[^/]+/[^/]+)$", 1)
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    pieces = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
-    return files.select(
-        rel.alias("file_path"),
-        F.posexplode(pieces).alias("pos", "line"),
-    ).select(
+
+
+def summarize_stored_files(files: DataFrame) -> DataFrame:
+    """:func:`summarize_files` of files handed over whole, with ``size_bytes`` and ``sha256`` of their bytes.
+
+    A file without lines is good.  A file that is not UTF-8 fails as a whole,
+    so it has a reason but no line.
+    """
+    stored = files.select(
+        "file_path",
+        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        F.sha2("content", 256).alias("sha256"),
+        F.is_valid_utf8(F.col("content").cast("string")).alias("is_text"),
+    )
+    read = summarize_files(stored_lines(files)).drop("file_name", "collection", "archive_date")
+    path = F.col("file_path")
+    return stored.join(read, "file_path", "left").select(
         "file_path",
-        (F.col("pos") + 1).cast("int").alias("line_number"),
-        F.regexp_replace("line", r"\r$", "").alias("line"),
+        F.element_at(F.split(path, "/"), -1).alias("file_name"),
+        _known_collection(path_collection(path), path).alias("collection"),
+        path_date(path).alias("archive_date"),
+        F.coalesce("line_count", F.lit(0)).alias("line_count"),
+        F.coalesce("nonblank_lines", F.lit(0)).alias("nonblank_lines"),
+        F.when(F.col("is_text"), F.col("first_error_line")).alias("first_error_line"),
+        F.when(F.col("is_text"), F.col("first_error_reason")).otherwise(F.lit(BAD_ENCODING)).alias("first_error_reason"),
+        "size_bytes",
+        "sha256",
+    )
+
+
+def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
+    """Read ``<root>/mongo/<collection>/date=*/*.jsonl`` into archive lines.
+
+    Large files are read in blocks by several tasks.  A line's number is its
+    place in its block plus the lines of the blocks before.  Lines end as in
+    :func:`stored_lines`.  Paths are reported relative to ``root``; leftover
+    temporary files are ignored.
+    """
+    texts = spark.read.text(f"{root.rstrip('/')}/mongo", pathGlobFilter="*.jsonl", recursiveFileLookup=True)
+    block = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start")]
+    # Ids count up within a task, which reads a block from its first line to its last.
+    lines = texts.select(*block, F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    blocks = lines.groupBy("path", "start").agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+    return lines.join(blocks, ["path", "start"]).select(
+        F.regexp_extract("path", r"(mongo/[^/]+/[^/]+/[^/]+)$", 1).alias("file_path"),
+        (F.col("before") + F.col("id") - F.col("first_id") + 1).cast("int").alias("line_number"),
+        "line",
     )
