@@ -18,6 +18,7 @@ from careledger.functions.json_values import (
     json_integer,
 )
 from careledger.functions.values import (
+    distinct_numbers,
     ratio,
     strict_boolean,
     surrogate_key,
@@ -36,6 +37,7 @@ __all__ = [
     "json_boolean",
     "json_fields",
     "json_integer",
+    "distinct_numbers",
     "ratio",
     "strict_boolean",
     "surrogate_key",

@@ -410,7 +410,7 @@ def report_cards(stg: Staging, pm: DataFrame, funnel: DataFrame, billable_report
         card(conv, "active_enrollments", none, F.coalesce(F.col("active"), F.lit(0))),
         card(conv, "enrollment_conversion_pct", none, pct(F.coalesce(F.col("active"), F.lit(0)), F.col("total"))),
         card(providers_below_full_utilization(utilization).agg(F.count(F.lit(1)).alias("n")), "providers_below_100_pct", none, F.col("n")),
-        card(pm.agg(F.sum("timer_minutes").alias("m")), "total_timer_minutes", none, F.coalesce(F.col("m"), F.lit(0))),
+        card(utilization.agg(F.sum("timer_minutes").alias("m")), "total_timer_minutes", none, F.coalesce(F.col("m"), F.lit(0))),
         card(billable_report.agg(F.count(F.lit(1)).alias("n")), "billable_rows", none, F.col("n")),
         card(billable_report.groupBy("program_code").count(), "billable_rows_by_program", F.col("program_code"), F.col("count")),
         card(billable_report.groupBy("billing_alignment_status").count(), "billable_rows_by_alignment", F.col("billing_alignment_status"), F.col("count")),

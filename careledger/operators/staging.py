@@ -28,8 +28,9 @@ from careledger.functions import (
 )
 
 
-def _documents(raw: DataFrame, collection: str, fields: list[str]) -> DataFrame:
+def _documents(raw: DataFrame, collection: str, fields: list[str], *others: str) -> DataFrame:
     return raw.where(F.col("source_collection") == collection).select(
+        *others,
         "source_id",
         "extracted_at",
         "source_updated_at",
@@ -120,8 +121,11 @@ def stg_programs(raw: DataFrame) -> DataFrame:
     )
 
 
-def stg_enrollments(raw: DataFrame) -> DataFrame:
-    """Enrollments of patients in programs; a string ``updated_at`` is ignored."""
+def stg_enrollments(raw: DataFrame, *others: str) -> DataFrame:
+    """Enrollments of patients in programs; a string ``updated_at`` is ignored.
+
+    ``others`` names further columns of ``raw`` to keep, such as a version.
+    """
     docs = _documents(
         raw,
         "enrollments",
@@ -135,8 +139,10 @@ def stg_enrollments(raw: DataFrame) -> DataFrame:
             "received_at",
             "status_updated_at",
         ],
+        *others,
     )
     return docs.select(
+        *others,
         F.col("source_id").alias("enrollment_id"),
         _t("patient_id"),
         _t("customer_id"),

@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a Spark session and the folder holding the source
-tables (``snapshot_lines``, ``vob_feed``, ``billing_feed``, ``roster_feed`` as
-Parquet) and returns a DataFrame.  Jobs that publish files write under the
+tables (``snapshot_lines``, ``vob_feed``, ``billing_feed``, ``roster_feed`` and,
+for jobs on whole files, ``archive_files`` and ``feed_files`` as Parquet) and returns a DataFrame.  Jobs that publish files write under the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``) unless a root is
 given.
 """
@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.operators import quality, reports
+from careledger.operators import history, quality, reports
 from careledger.plans import checks as declared
+from careledger.plans import loads
 from careledger.plans.warehouse import Sources, Warehouse, build, ingest
 from careledger.session import checkpoint_dir, configure
-from careledger.sources import archive, audit, batches, export, feeds
+from careledger.sources import archive, audit, batches, csv_files, export, feeds
 
 
 def sources(spark: SparkSession, folder: str) -> Sources:
@@ -36,6 +38,11 @@ def warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Ware
     return Warehouse(sources(spark, folder), store=store)
 
 
+def _files(spark: SparkSession, folder: str, table: str):
+    configure(spark)
+    return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+
+
 def _root(spark: SparkSession, root: str | None, purpose: str) -> str:
     """``root`` as given, or a new folder under the cluster's checkpoint folder."""
     if root:
@@ -341,10 +348,44 @@ def archive_validate(spark, folder):
     return archive.validate_lines(sources(spark, folder).lines)
 
 
-def archive_incremental_load(spark, folder, archive_date: dt.date | None = None):
+def archive_incremental_load(spark, folder, archive_date: dt.date | None = None, root: str | None = None):
+    """Load one date's archive files on top of those of earlier dates, as a run of its own."""
     if archive_date is None:
         raise ValueError("archive_date is required")
-    return archive.incremental_load(sources(spark, folder).lines, archive_date)
+    return loads.load_archive_day(sources(spark, folder).lines, archive_date, _root(spark, root, "archive-day"))
+
+
+def archive_file_load(spark, folder, root: str | None = None):
+    """Load the archive files as they are stored; one row per attempted file."""
+    return loads.load_archive_files(_files(spark, folder, "archive_files"), _root(spark, root, "archive-files"))
+
+
+def archive_backfill(spark, folder, root: str | None = None):
+    """Load the whole archive, one logged run for each snapshot date."""
+    return loads.backfill_archive(sources(spark, folder).lines, _root(spark, root, "backfill"))
+
+
+def document_history(spark, folder, root: str | None = None):
+    """Every document's versions, written as a table and read back."""
+    wh = Warehouse(sources(spark, folder), store=_root(spark, root, "history"))
+    versions = archive.document_versions(wh.sources.lines, wh.archive_files)
+    return wh.materialize("document_history", versions, ["source_collection"]).select(versions.columns)
+
+
+def enrollment_cohort_conversion(spark, folder):
+    """Enrollments by the month they were received: how many became active, and how fast."""
+    wh = warehouse(spark, folder)
+    versions = archive.document_versions(archive.lines_of(wh.sources.lines, "enrollments"), wh.archive_files)
+    return history.enrollment_cohort_conversion(versions)
+
+
+def readiness_restatement(spark, folder, billing_date: dt.date | None = None):
+    """Months closed at ``billing_date`` that documents arriving later have changed."""
+    if billing_date is None:
+        raise ValueError("billing_date is required")
+    now = warehouse(spark, folder)
+    then = Warehouse(replace(now.sources, lines=archive.lines_until(now.sources.lines, billing_date)), store=f"{now.store}/then" if now.store else None)
+    return history.readiness_restatement(then.patient_month, now.patient_month, billing_date.replace(day=1))
 
 
 def snapshot_file_fingerprint(spark, folder):
@@ -407,21 +448,37 @@ def raw_roster_uploads(spark, folder):
 
 
 def csv_header_check(spark, folder):
-    """Headers of each feed file as the table carries them, checked against the contracts."""
-    src = sources(spark, folder)
-    parts = []
-    for spec in feeds.FEEDS:
-        df = src.feed_records()[spec.name]
-        header = F.array(*[F.lit(c) for c in df.columns if c not in ("file_name", "row_number")])
-        parts.append(df.select(F.lit(spec.name).alias("feed"), "file_name", header.alias("header")).distinct())
-    return feeds.check_headers(spark, parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    """Which feed files can load by their headers, and the columns that others lack."""
+    return feeds.check_headers(spark, csv_files.read_headers(_files(spark, folder, "feed_files")))
+
+
+def feed_file_records(spark, folder):
+    """Every record of every feed file, loadable or not."""
+    return csv_files.split_records(_files(spark, folder, "feed_files"))
+
+
+def feed_file_load(spark, folder, root: str | None = None):
+    """Load the feed files as they were sent; one row per attempted file."""
+    return loads.load_feed_files(_files(spark, folder, "feed_files"), _root(spark, root, "feed-files"))
+
+
+def feed_incremental_load(spark, folder, day: dt.date | None = None, root: str | None = None):
+    """Load one day's feed files on top of the raw feed tables of earlier days."""
+    if day is None:
+        raise ValueError("day is required")
+    return loads.load_feed_day(sources(spark, folder).feed_records(), day, _root(spark, root, "feed-day"))
 
 
 # -- audit ---------------------------------------------------------------------------
 
 
-def load_errors(spark, folder):
-    return warehouse(spark, folder).load_errors.select("error_stage", "file_path", "source_file_name", "source_row_number")
+def load_errors(spark, folder, root: str | None = None):
+    """Run both loaders once and list the files they rejected; runs and errors are added to the audit log."""
+    wh = warehouse(spark, folder, root)
+    if wh.store:
+        wh.log_archive_load(f"{wh.store}/audit")
+        wh.log_feed_load(f"{wh.store}/audit")
+    return wh.load_errors.select("error_stage", "file_path", "source_file_name", "source_row_number")
 
 
 def recent_load_runs(spark, folder):

@@ -75,8 +75,8 @@ class Warehouse:
         if self.store is None:
             return df
         path = f"{self.store}/{name}"
-        _write(df, path, partition_by)
-        return df.sparkSession.read.parquet(path)
+        write_table(df, path, partition_by)
+        return read_table(df, path)
 
     # -- archive loader -------------------------------------------------------
 
@@ -275,13 +275,19 @@ class Warehouse:
 # Publishing
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a table as Parquet, replacing an earlier one."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def read_table(like: DataFrame, path: str) -> DataFrame:
+    """A written table with the columns of ``like``; an empty one can lack files that tell them."""
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(like.columns)
+
+
 def ingest(wh: Warehouse, root: str) -> DataFrame:
     """Load the archive, then the feeds if that succeeded; one row per loader.
 
@@ -291,11 +297,11 @@ def ingest(wh: Warehouse, root: str) -> DataFrame:
     """
     base = root.rstrip("/")
     spark = wh.sources.lines.sparkSession
-    _write(wh.raw_docs, f"{base}/raw/documents", ["source_collection"])
+    write_table(wh.raw_docs, f"{base}/raw/documents", ["source_collection"])
     runs = [wh.log_archive_load(f"{base}/audit")]
     if runs[0].status == "SUCCEEDED":
         for name, table in wh.raw_feed_tables().items():
-            _write(table, f"{base}/raw/{name}")
+            write_table(table, f"{base}/raw/{name}")
         runs.append(wh.log_feed_load(f"{base}/audit"))
     rows = [(r.source_type, r.status, r.records_loaded, r.records_rejected, r.files_loaded) for r in runs]
     if len(rows) == 1:
@@ -318,7 +324,7 @@ def build(spark: SparkSession, wh: Warehouse, root: str) -> DataFrame:
     published: dict[str, DataFrame] = {}
     for name, df in stg.tables().items():
         path = f"{base}/staging/{name}"
-        _write(df, path)
+        write_table(df, path)
         published[name] = spark.read.parquet(path)
         published[name].createOrReplaceTempView(name)
     stg = Staging(**{name.removeprefix("stg_"): df for name, df in published.items()})
@@ -327,7 +333,7 @@ def build(spark: SparkSession, wh: Warehouse, root: str) -> DataFrame:
 
     def mart(name: str, df: DataFrame) -> DataFrame:
         path = f"{base}/marts/{name}"
-        _write(df, path)
+        write_table(df, path)
         out = spark.read.parquet(path)
         out.createOrReplaceTempView(name)
         counts.append(("marts", name, out.count()))

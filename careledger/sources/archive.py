@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from careledger.functions import parse_iso_timestamp
+from careledger.functions import distinct_numbers, parse_iso_timestamp
 
 # The nine document collections of the care-management source system.
 COLLECTIONS = (
@@ -193,14 +193,6 @@ def _known_collection(collection: Column, file_path: Column) -> Column:
     )
 
 
-def distinct_numbers(number: str, counts: Column) -> Column:
-    """How many different values a column of one bitmap bucket has in rows where ``counts`` holds.
-
-    Bitmaps are merged before the shuffle, so no row travels by itself.
-    """
-    return F.bitmap_count(F.bitmap_construct_agg(F.when(counts, F.bitmap_bit_position(number))))
-
-
 def summarize_files(lines: DataFrame) -> DataFrame:
     """One row per archive file with what loaders and the audit need.
 
@@ -289,6 +281,67 @@ def file_outcomes(files: DataFrame) -> DataFrame:
     return files.withColumn("status", status).where(F.col("status").isNotNull())
 
 
+def _good() -> Column:
+    """Whether a parsed line applies: neither blank nor rejected.
+
+    Rows are never filtered by this.  Catalyst would copy the parse into a
+    Filter below it and parse every line twice.
+    """
+    return ~F.col("is_blank") & F.col("reason").isNull()
+
+
+def replay_by_date(lines: DataFrame) -> DataFrame:
+    """Raw document table after applying lines in the order of their snapshot dates.
+
+    ``lines`` are those of files that apply.  Columns: :data:`RAW_COLUMNS` and
+    ``first_loaded_on``, the earliest date that brought the document.
+    """
+    version = F.struct("archive_date", "file_path", "line_number", "extracted_at", "source_updated_at", "raw_doc")
+    latest = parse_lines(lines).groupBy("source_collection", "source_id").agg(
+        F.max(F.when(_good(), version)).alias("v"), F.min("archive_date").alias("first_loaded_on")
+    )
+    return latest.where(F.col("v").isNotNull()).select(
+        "source_collection", "source_id", "v.extracted_at", "v.source_updated_at", "v.raw_doc", "first_loaded_on"
+    )
+
+
+def document_versions(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Every document's history: a version for each arrival that changed it.
+
+    ``files`` is :func:`summarize_files` of the lines; the same files apply as
+    in :func:`replay`.  Documents are compared as parsed JSON with the arrival
+    just before, so a return to older content is a new version.  Columns:
+    ``source_collection, source_id, version`` (from 1), ``valid_from,
+    valid_to, is_current, raw_doc``; dates are those of the snapshots.
+    """
+    stop = first_failed_path(files)
+    parsed = parse_lines(lines.where(_before(stop)))
+    # Reading JSON into a variant sorts keys and drops spaces; a document that repeats a key stays as it is.
+    content = F.sha2(F.coalesce(F.to_json(F.try_parse_json("raw_doc")), F.col("raw_doc")), 256)
+    arrivals = parsed.select(
+        "source_collection",
+        # Blank lines have no id.  Each gets one of its own, so that they do not meet in one task.
+        F.coalesce("source_id", F.concat_ws(":", "file_path", F.col("line_number").cast("string"))).alias("source_id"),
+        "file_path", "line_number", "archive_date", "raw_doc",
+        F.when(_good(), content).alias("content"),
+    )
+    document = Window.partitionBy("source_collection", "source_id")
+    arrival = document.orderBy("file_path", "line_number")
+    changed = F.col("content").isNotNull() & ~F.lag("content").over(arrival).eqNullSafe(F.col("content"))
+    versions = arrivals.withColumn("changed", changed).where("changed")
+    following = F.lead("archive_date").over(arrival)
+    last = F.row_number().over(document.orderBy(F.desc("file_path"), F.desc("line_number"))) == 1
+    return versions.select(
+        "source_collection",
+        "source_id",
+        F.row_number().over(arrival).alias("version"),
+        F.col("archive_date").alias("valid_from"),
+        following.alias("valid_to"),
+        last.alias("is_current"),
+        "raw_doc",
+    )
+
+
 def replay(lines: DataFrame, files: DataFrame | None = None, base: DataFrame | None = None) -> DataFrame:
     """Current raw document table after applying the archive lines.
 
@@ -300,16 +353,13 @@ def replay(lines: DataFrame, files: DataFrame | None = None, base: DataFrame | N
     if files is None:
         files = summarize_files(lines)
     stop = first_failed_path(files)
-    # Blank and rejected lines carry a NULL version, which max ignores.  Not
-    # filtering them out keeps Catalyst from copying the parse into a Filter
-    # below it, which would parse every line twice.
+    # Blank and rejected lines carry a NULL version, which max ignores.
     parsed = parse_lines(lines.where(_before(stop)))
-    good = ~F.col("is_blank") & F.col("reason").isNull()
     applied = parsed.select(
         "source_collection",
         "source_id",
         F.when(
-            good,
+            _good(),
             F.struct(
                 F.lit(1).alias("generation"),
                 "file_path",
@@ -348,6 +398,11 @@ def lines_of(lines: DataFrame, collection: str) -> DataFrame:
     return lines.where(F.col("file_path").startswith(f"mongo/{collection}/"))
 
 
+def lines_until(lines: DataFrame, archive_date: dt.date) -> DataFrame:
+    """Lines of files dated ``archive_date`` or earlier."""
+    return lines.where(path_date(F.col("file_path")) <= F.lit(archive_date))
+
+
 def lines_before(lines: DataFrame, archive_date: dt.date) -> DataFrame:
     """Lines of files dated strictly before ``archive_date``."""
     return lines.where(path_date(F.col("file_path")) < F.lit(archive_date))
@@ -380,34 +435,34 @@ _FINGERPRINT_SCHEMA = "file_path string, file_name string, size_bytes bigint, sh
 def _hash_sorted_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Stream lines sorted by (file_path, line_number) and hash each file.
 
-    State is one running digest, so memory stays at one Arrow batch however
+    The lines that a batch has of one file are hashed together, and the digest
+    goes on with the next batch, so memory stays at one Arrow batch however
     large a file is.  A repeated (file_path, line_number) row is a copy of the
     same line and is hashed once.
     """
-    current = None
-    digest = None
-    size = 0
-    last_line = None
-    out: list[tuple[str, str, int, str]] = []
+    current, digest, size, last_line = None, hashlib.sha256(), 0, None
+    done: list[tuple[str, str, int, str]] = []
+
+    def finish() -> None:
+        if current is not None:
+            done.append((current, current.rsplit("/", 1)[-1], size, digest.hexdigest()))
+
     for batch in batches:
-        for path, number, text in zip(batch["file_path"], batch["line_number"], batch["line"]):
+        for path, part in batch.drop_duplicates(["file_path", "line_number"]).groupby("file_path", sort=False):
             if path != current:
-                if current is not None:
-                    out.append((current, current.rsplit("/", 1)[-1], size, digest.hexdigest()))
+                finish()
                 current, digest, size, last_line = path, hashlib.sha256(), 0, None
-            if number == last_line:
-                continue
-            last_line = number
-            data = text.encode("utf-8") + b"\n"
+            texts = part["line"].iloc[1:] if part["line_number"].iloc[0] == last_line else part["line"]
+            last_line = part["line_number"].iloc[-1]
+            data = "".join(text + "\n" for text in texts).encode()
             digest.update(data)
             size += len(data)
-        if len(out) >= 1024:
-            yield pd.DataFrame(out, columns=["file_path", "file_name", "size_bytes", "sha256"])
-            out = []
-    if current is not None:
-        out.append((current, current.rsplit("/", 1)[-1], size, digest.hexdigest()))
-    if out:
-        yield pd.DataFrame(out, columns=["file_path", "file_name", "size_bytes", "sha256"])
+        if len(done) >= 1024:
+            yield pd.DataFrame(done, columns=["file_path", "file_name", "size_bytes", "sha256"])
+            done = []
+    finish()
+    if done:
+        yield pd.DataFrame(done, columns=["file_path", "file_name", "size_bytes", "sha256"])
 
 
 def file_fingerprints(lines: DataFrame, partitions: int | None = None) -> DataFrame:

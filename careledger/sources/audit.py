@@ -4,6 +4,9 @@ Audit rows are built from per-file outcomes (one row per file), never from
 records, so they stay small whatever the data volume.  Run ids, history ids
 and clocks are arguments, which keeps a rerun reproducible.
 
+Attempts are those of one run, or of several runs that a column ``run`` numbers
+from 1.
+
 * A run is ``SUCCEEDED`` when every attempted file loaded, else ``FAILED``;
   ``records_read`` and ``records_loaded`` are the non-blank lines or records of
   its loaded files (repeats included); ``records_rejected`` counts failed files.
@@ -29,10 +32,11 @@ def archive_attempts(outcomes: DataFrame) -> DataFrame:
     """Archive file outcomes in the audit's common shape.
 
     Columns: ``attempt, file_path, file_name, status, row_count,
-    error_row, error_reason``.
+    error_row, error_reason``, and ``run`` if the outcomes have it.
     """
     return outcomes.select(
-        F.row_number().over(Window.orderBy("file_path")).alias("attempt"),
+        *["run"] * ("run" in outcomes.columns),
+        F.row_number().over(Window.orderBy(*["run"] * ("run" in outcomes.columns), "file_path")).alias("attempt"),
         "file_path",
         "file_name",
         "status",
@@ -55,18 +59,24 @@ def feed_attempts(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _run_id(attempts: DataFrame, first: int) -> Column:
+    place = F.col("run") - 1 if "run" in attempts.columns else F.lit(0)
+    return (F.lit(first) + place).cast("bigint")
+
+
 def load_run(attempts: DataFrame, run_id: int, source_type: str, source_name: str, started_at: dt.datetime,
              pipeline_name: str = "careledger_ingest") -> DataFrame:
-    """The finished run row of one loader call, aggregated from its file attempts."""
-    agg = attempts.agg(
+    """The finished row of each run, aggregated from its file attempts; ids count up from ``run_id``."""
+    several = "run" in attempts.columns
+    agg = attempts.groupBy(*["run"] * several).agg(
         F.coalesce(F.sum(F.when(F.col("status") == "LOADED", F.col("row_count"))), F.lit(0)).cast("bigint").alias("loaded"),
         F.count(F.when(F.col("status") == "FAILED", F.lit(1))).cast("bigint").alias("rejected"),
         F.count(F.when(F.col("status") == "LOADED", F.lit(1))).cast("bigint").alias("files_loaded"),
-        F.first(F.when(F.col("status") == "FAILED", F.concat_ws(":", "file_path", F.col("error_row").cast("string"), "error_reason")), ignorenulls=True).alias("error"),
+        F.min(F.when(F.col("status") == "FAILED", F.concat_ws(":", "file_path", F.col("error_row").cast("string"), "error_reason"))).alias("error"),
     )
     ts = F.lit(started_at).cast("timestamp")
     return agg.select(
-        F.lit(run_id).cast("bigint").alias("load_run_id"),
+        _run_id(attempts, run_id).alias("load_run_id"),
         F.lit(pipeline_name).alias("pipeline_name"),
         F.lit(source_type).alias("source_type"),
         F.lit(source_name).alias("source_name"),
@@ -99,7 +109,7 @@ def file_history(attempts: DataFrame, run_id: int, first_history_id: Column | in
     first = first_history_id if isinstance(first_history_id, Column) else F.lit(first_history_id)
     return base.select(
         (first + F.col("attempt") - 1).cast("bigint").alias("file_load_history_id"),
-        F.lit(run_id).cast("bigint").alias("load_run_id"),
+        _run_id(attempts, run_id).alias("load_run_id"),
         "file_name",
         "file_path",
         F.col("sha256").alias("file_checksum"),
@@ -118,12 +128,11 @@ def load_errors(attempts: DataFrame, run_id: int, source_type: str, occurred_at:
     ts = F.lit(occurred_at).cast("timestamp")
     first = first_error_id if isinstance(first_error_id, Column) else F.lit(first_error_id)
     failed = attempts.where(F.col("status") == "FAILED")
-    message = F.concat(
-        F.col("file_path"), F.lit(":"), F.col("error_row").cast("string"), F.lit(": "), F.col("error_reason")
-    )
+    place = F.concat_ws(":", "file_path", F.col("error_row").cast("string"))
+    message = F.concat_ws(": ", place, "error_reason")
     return failed.select(
         (first + F.row_number().over(Window.orderBy("attempt")) - 1).cast("bigint").alias("load_error_id"),
-        F.lit(run_id).cast("bigint").alias("load_run_id"),
+        _run_id(attempts, run_id).alias("load_run_id"),
         F.lit(None).cast("string").alias("source_record_id"),
         F.element_at(F.split("file_path", "/"), -1).alias("source_file_name"),
         F.col("error_row").alias("source_row_number"),
@@ -136,31 +145,48 @@ def load_errors(attempts: DataFrame, run_id: int, source_type: str, occurred_at:
     )
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written at ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def _last_id(spark: SparkSession, path: str, column: str) -> int:
     """The largest id in a log table; 0 for a table that is not there yet."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+    if not exists(spark, path):
         return 0
     return spark.read.parquet(path).agg(F.max(column)).first()[0] or 0
 
 
-def append_run(attempts: DataFrame, folder: str, source_type: str, source_name: str, started_at: dt.datetime,
-               fingerprints: DataFrame | None = None) -> Row:
-    """Add a finished run, its file history and its errors to the log tables in ``folder``.
+def append_runs(attempts: DataFrame, folder: str, source_type: str, source_name: str, started_at: dt.datetime,
+                fingerprints: DataFrame | None = None) -> list[Row]:
+    """Add finished runs, their file history and their errors to the log tables in ``folder``.
 
-    Ids go on from those in the log, so one run at a time may append.  Returns
-    the run's row.
+    Ids go on from those in the log, so one loader at a time may append.  A run
+    is written last: if a load stops in between, its rows keep an id that no
+    later run takes.  Returns the rows of the runs.
     """
     spark = attempts.sparkSession
     runs, history, errors = (f"{folder}/{name}" for name in ("load_runs", "file_load_history", "load_errors"))
-    run_id = _last_id(spark, runs, "load_run_id") + 1
+    run_id = max(_last_id(spark, table, "load_run_id") for table in (runs, history, errors)) + 1
     first_file = _last_id(spark, history, "file_load_history_id") + 1
     first_error = _last_id(spark, errors, "load_error_id") + 1
-    file_history(attempts, run_id, first_file, started_at, fingerprints).write.mode("append").parquet(history)
-    load_errors(attempts, run_id, source_type, started_at, first_error).drop("file_path").write.mode("append").parquet(errors)
-    run = load_run(attempts, run_id, source_type, source_name, started_at)
-    run.drop("files_loaded").write.mode("append").parquet(runs)
-    return run.first()
+    attempts = attempts.persist()  # one row for each file, used for all three tables
+    try:
+        file_history(attempts, run_id, first_file, started_at, fingerprints).write.mode("append").parquet(history)
+        load_errors(attempts, run_id, source_type, started_at, first_error).drop("file_path").write.mode("append").parquet(errors)
+        finished = load_run(attempts, run_id, source_type, source_name, started_at).orderBy("load_run_id").collect()
+    finally:
+        attempts.unpersist()
+    schema = load_run(attempts, run_id, source_type, source_name, started_at).schema
+    spark.createDataFrame(finished, schema).drop("files_loaded").coalesce(1).write.mode("append").parquet(runs)
+    return finished
+
+
+def append_run(attempts: DataFrame, folder: str, source_type: str, source_name: str, started_at: dt.datetime,
+               fingerprints: DataFrame | None = None) -> Row:
+    """:func:`append_runs` for a single run; returns its row."""
+    return append_runs(attempts, folder, source_type, source_name, started_at, fingerprints)[0]
 
 
 def recent_load_runs(runs: DataFrame, n: int = 10) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A feed arrives as files of text records.  The functions here take a feed as a
 DataFrame of string columns plus ``file_name`` and ``row_number`` (the record's
-number in its file, the first data record being 2) -- read from disk with
-:func:`read_feed_files` or handed over as a table.
+number in its file, the first data record being 2) -- split from whole files by
+:mod:`careledger.sources.csv_files` or handed over as a table.
 
 Loading rules:
 
@@ -20,10 +20,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careledger.functions import (
+    distinct_numbers,
     parse_iso_date,
     parse_iso_timestamp,
     rstrip_spaces,
@@ -34,6 +35,7 @@ from careledger.functions import (
 SHORT_RECORD = "SHORT_RECORD"
 BAD_VALUE = "BAD_VALUE"
 EMPTY_KEY = "EMPTY_KEY"
+MISSING_COLUMNS = "MISSING_COLUMNS"  # in a file's header
 
 
 @dataclass(frozen=True)
@@ -120,6 +122,17 @@ FEED_BY_NAME = {spec.name: spec for spec in FEEDS}
 VOB, BILLING, ROSTER = FEEDS
 
 
+def feed_of(file_name: Column) -> Column:
+    """The feed that a file belongs to, by the start of its name; any other file fails the job."""
+    known = F.coalesce(*[F.when(file_name.startswith(f"{spec.name}_"), F.lit(spec.name)) for spec in FEEDS])
+    return F.coalesce(known, F.raise_error(F.concat(F.lit("Unsupported feed file "), file_name)))
+
+
+def file_date(file_name: Column) -> Column:
+    """The date in a file's name, its eight digits."""
+    return F.try_to_date(F.regexp_extract(file_name, r"_(\d{8})(?:_|\.|$)", 1), "yyyyMMdd")
+
+
 def typed_value(kind: str | None, c: Column) -> Column:
     """The typed value of one non-empty field; NULL when it breaks its rule."""
     if kind is None:
@@ -192,20 +205,18 @@ def summarize_files(spec: FeedSpec, records: DataFrame) -> DataFrame:
     ``(file_name, row_number)`` count once.
     """
     err = record_error(spec)
-    first = F.when(err.isNotNull(), F.col("row_number"))
-    return records.withColumn("e", err).groupBy("file_name").agg(
-        F.count_distinct("row_number").alias("record_count"),
-        F.min(first).alias("first_error_row"),
-        F.min_by(F.col("e.column_name"), first).alias("first_error_column"),
-        F.min_by(F.col("e.reason"), first).alias("first_error_reason"),
-    ).select(
+    failed = F.when(F.col("e").isNotNull(), F.struct("row_number", "e"))
+    per_stretch = records.withColumn("e", err).groupBy("file_name", F.bitmap_bucket_number("row_number").alias("stretch")).agg(
+        distinct_numbers("row_number", F.lit(True)).alias("record_count"), F.min(failed).alias("first")
+    )
+    return per_stretch.groupBy("file_name").agg(F.sum("record_count").alias("record_count"), F.min("first").alias("first")).select(
         F.lit(spec.name).alias("feed"),
         F.lit(spec.order).alias("feed_order"),
         "file_name",
         "record_count",
-        "first_error_row",
-        "first_error_column",
-        "first_error_reason",
+        F.col("first.row_number").alias("first_error_row"),
+        F.col("first.e.column_name").alias("first_error_column"),
+        F.col("first.e.reason").alias("first_error_reason"),
     )
 
 
@@ -224,10 +235,8 @@ def file_outcomes(files: DataFrame) -> DataFrame:
     Files after the first failing file, in any feed, are not attempted and are
     left out.  ``record_count`` is NULL for the failed file.
     """
-    from pyspark.sql import Window
-
     order = F.struct("feed_order", "file_name")
-    stop = files.where(F.col("first_error_row").isNotNull()).select(F.min(order)).scalar()
+    stop = files.where(F.col("first_error_reason").isNotNull()).select(F.min(order)).scalar()
     status = F.when(stop.isNull() | (order < stop), F.lit("LOADED")).when(order == stop, F.lit("FAILED"))
     attempted = files.withColumn("status", status).where(F.col("status").isNotNull())
     return attempted.select(
@@ -316,58 +325,3 @@ def check_headers(spark: SparkSession, headers: DataFrame) -> DataFrame:
         .otherwise(F.lit("ACCEPTED"))
         .alias("status"),
     )
-
-
-def _read_positional(spark: SparkSession, paths: list[str] | str, width: int) -> DataFrame:
-    """CSV records as ``c0..c<width-1>`` text plus file name and record index.
-
-    ``multiLine`` keeps each file in one split read in order, so the
-    monotonically increasing id orders records within a file; the index is
-    that id minus the file's first id, plus one (the header is record 1).
-    Blank lines are not records.
-    """
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    rows = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-        .select("*", F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("_pos"))
-    )
-    first = rows.groupBy("file_name").agg(F.min("_pos").alias("_first"))
-    return rows.join(first, "file_name").select(
-        "*", (F.col("_pos") - F.col("_first") + 1).cast("int").alias("record_index")
-    ).drop("_pos", "_first")
-
-
-def read_feed_files(spark: SparkSession, spec: FeedSpec, paths: list[str] | str, width: int = 64) -> DataFrame:
-    """Read CSV files of one feed into records, binding columns by each file's header.
-
-    Every field is text exactly as sent (no trimming; an empty field is
-    ``""``; a field missing from a short record is NULL).  ``row_number``
-    counts records from 2, the header being record 1.  Extra and reordered
-    columns are accepted; at most ``width`` columns per file are read.
-    """
-    rows = _read_positional(spark, paths, width)
-    cells = F.array(*[F.col(f"c{i}") for i in range(width)])
-    header = rows.where(F.col("record_index") == 1).select("file_name", cells.alias("header"))
-    records = rows.where(F.col("record_index") > 1).join(header, "file_name")
-    picked = [
-        F.when(
-            F.array_position("header", c) > 0,
-            F.element_at(cells, F.array_position("header", c).cast("int")),
-        ).alias(c)
-        for c in spec.columns
-    ]
-    return records.select(*picked, "file_name", F.col("record_index").alias("row_number"))
-
-
-def read_feed_headers(spark: SparkSession, spec: FeedSpec, paths: list[str] | str, width: int = 64) -> DataFrame:
-    """First record of each CSV file as ``feed, file_name, header``."""
-    rows = _read_positional(spark, paths, width)
-    cells = F.filter(F.array(*[F.col(f"c{i}") for i in range(width)]), lambda v: v.isNotNull())
-    return rows.where(F.col("record_index") == 1).select(
-        F.lit(spec.name).alias("feed"), "file_name", cells.alias("header")
-    )
