@@ -2,8 +2,8 @@
 checks on every staging table and mart, each reported with its failure count.
 
 Checks are data: :data:`DECLARED` lists them per model and column.  The suite
-runs all not-null and accepted-value checks of a model in one aggregate over
-that model, each unique check as one grouped count, and each relationship as
+runs all not-null checks of a model in one aggregate over that model, each
+unique and accepted-value check as one grouped count, and each relationship as
 one anti join against the parent's distinct keys.  Only one row per check
 reaches the result.
 """
@@ -234,27 +234,13 @@ def _result(df: DataFrame, model: str, column: str, test: str, failures: Column)
     )
 
 
-def run_suite(wh) -> DataFrame:
-    """Failure count of every declared check over a warehouse's staging tables and marts.
+def run_suite(tables: dict[str, DataFrame]) -> DataFrame:
+    """Failure count of every declared check over written staging tables and marts, given by name.
 
     Columns: ``model, column_name, test_name, failures, status`` (PASS when
-    no row fails).  A NULL passes accepted-value and relationship checks.
+    nothing fails).  Not-null and relationship checks count rows, unique and
+    accepted-value checks count values.  A NULL passes all but not-null checks.
     """
-    marts = {
-        "mart_enrollment_funnel": wh.enrollment_funnel,
-        "mart_billable_activity": wh.billable_activity,
-        "mart_customer_performance": wh.customer_performance,
-        "mart_data_quality_issues": wh.data_quality_issues,
-    }
-    # Checks run against built tables, as they would after a warehouse build:
-    # each model is computed once, and every check plan starts from its table.
-    # Staging models and the patient-month mart are already written by the
-    # warehouse when it has a store.
-    tables: dict[str, DataFrame] = {
-        **wh.stg.tables(),
-        "mart_patient_month": wh.patient_month,
-        **{name: wh.materialize(f"checked/{name}", df) for name, df in marts.items()},
-    }
     parts: list[DataFrame] = []
     for model, columns in DECLARED.items():
         df = tables[model]
@@ -268,8 +254,8 @@ def run_suite(wh) -> DataFrame:
                     dup_values = df.where(c.isNotNull()).groupBy(c).count().where(F.col("count") > 1)
                     parts.append(_result(dup_values.agg(F.count(F.lit(1)).alias("n")), model, column, UQ, F.col("n")))
                 elif test[0] == "accepted_values":
-                    values = [F.lit(v) for v in test[1]]
-                    counters.append((column, "accepted_values", F.count(F.when(c.isNotNull() & ~c.isin(*values), F.lit(1)))))
+                    others = df.where(~c.isin(*test[1])).select(column).distinct()
+                    parts.append(_result(others.agg(F.count(F.lit(1)).alias("n")), model, column, "accepted_values", F.col("n")))
                 elif test[0] == "relationships":
                     parent = tables[test[1]].select(F.col(test[2]).alias(column)).where(F.col(column).isNotNull()).distinct()
                     orphans = df.where(c.isNotNull()).select(column).join(parent, column, "left_anti")

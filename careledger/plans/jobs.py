@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from careledger.operators import history, quality, reports
 from careledger.plans import checks as declared
 from careledger.plans import loads
-from careledger.plans.warehouse import Sources, Warehouse, build, ingest
+from careledger.plans.warehouse import Sources, Warehouse, build, ingest, published_tables
 from careledger.session import checkpoint_dir, configure
 from careledger.sources import archive, audit, batches, csv_files, export, feeds
 
@@ -325,7 +325,17 @@ def check_identifier_pattern(spark, folder):
 def check_suite(spark, folder):
     wh = warehouse(spark, folder)
     wh.raw_docs  # every collection is checked, so one replay serves them all
-    return declared.run_suite(wh)
+    return declared.run_suite(wh.tables())
+
+
+def check_suite_on_build(spark, folder, root: str | None = None):
+    """Build and publish the warehouse, then run every declared check on the published tables."""
+    target = _root(spark, root, "warehouse")
+    build(spark, warehouse(spark, folder), target)
+    results = declared.run_suite(published_tables(spark, target))
+    return results.select(
+        F.col("model").alias("table_name"), "column_name", F.col("test_name").alias("check_type"), F.col("failures").alias("failure_count")
+    )
 
 
 # -- archive ----------------------------------------------------------------------
@@ -400,6 +410,13 @@ def archive_export(spark, folder, archive_date: dt.date | None = None, extracted
     return export.export_snapshot(spark, wh.raw_docs, target, archive_date, extracted_at)
 
 
+def archive_export_round_trip(spark, folder, archive_date: dt.date | None = None, extracted_at: dt.datetime | None = None, root: str | None = None):
+    """Export the current documents and load them back, which must lose and change nothing."""
+    if archive_date is None or extracted_at is None:
+        raise ValueError("archive_date and extracted_at are required")
+    return export.round_trip(spark, warehouse(spark, folder).raw_docs, _root(spark, root, "round-trip"), archive_date, extracted_at)
+
+
 def batch_delete(spark, folder, tag: str | None = None):
     if tag is None:
         raise ValueError("tag is required")

@@ -30,6 +30,9 @@ from careledger.sources import archive, audit, feeds
 DEFAULT_RUN_TIME = dt.datetime(2026, 7, 13, 2, 0, 0, tzinfo=dt.timezone.utc)
 
 
+MART_NAMES = ("mart_patient_month", "mart_enrollment_funnel", "mart_billable_activity", "mart_customer_performance", "mart_data_quality_issues")
+
+
 @dataclass
 class Sources:
     """The four inputs: archive lines and the three feeds' records."""
@@ -232,6 +235,10 @@ class Warehouse:
         self.replay_together("customers", "providers", "patients", "enrollments", "consents", "device_orders")
         return self.materialize("mart_data_quality_issues", quality.mart_data_quality_issues(self.stg))
 
+    def tables(self) -> dict[str, DataFrame]:
+        """Every staging table and mart by its published name."""
+        return {**self.stg.tables(), **{name: getattr(self, name.removeprefix("mart_")) for name in MART_NAMES}}
+
     def observed_months(self) -> DataFrame:
         s = self.stg
         return observed_months(s.enrollments, s.consents, s.timer_sessions, s.device_orders, s.billing_exports)
@@ -345,3 +352,10 @@ def build(spark: SparkSession, wh: Warehouse, root: str) -> DataFrame:
     mart("mart_customer_performance", marts.mart_customer_performance(pm))
     mart("mart_data_quality_issues", quality.mart_data_quality_issues(stg))
     return spark.createDataFrame(counts, "layer string, object_name string, row_count bigint")
+
+
+def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables that :func:`build` left under ``root``, by name."""
+    staging = {f"stg_{name}": f"{root}/staging/stg_{name}" for name in MODEL_NAMES}
+    marts = {name: f"{root}/marts/{name}" for name in MART_NAMES}
+    return {name: spark.read.parquet(path) for name, path in (staging | marts).items()}
