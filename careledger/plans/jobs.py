@@ -425,12 +425,14 @@ def batch_delete(spark, folder, tag: str | None = None):
     return batches.batch_delete(wh.raw_docs, tag)
 
 
-def batch_replace(spark, folder, tag: str | None = None, run_time: dt.datetime | None = None):
+def batch_replace(spark, folder, tag: str | None = None):
+    """Replace the documents of a batch with those that the stored archive files hold of it."""
     if tag is None:
         raise ValueError("tag is required")
-    raw = warehouse(spark, folder).raw_docs
-    stamped = run_time or dt.datetime(2026, 7, 13, 2, 0, 0, tzinfo=dt.timezone.utc)
-    return batches.batch_replace(raw, batches.restamp(batches.tagged(raw, tag), stamped), tag)
+    files = _files(spark, folder, "archive_files")
+    delivered = archive.replay(archive.stored_lines(files), archive.summarize_stored_files(files))
+    wh = warehouse(spark, folder)
+    return wh.materialize("documents_with_new_batch", batches.batch_replace(wh.raw_docs, batches.tagged(delivered, tag), tag), ["source_collection"])
 
 
 # -- feeds ---------------------------------------------------------------------------
@@ -508,6 +510,7 @@ def recent_file_loads(spark, folder):
 
 def check_load_constraints(spark, folder):
     wh = warehouse(spark, folder)
+    wh.raw_docs  # every collection is checked, so one replay serves them all
     return audit.check_load_constraints(
         wh.raw_document_tables(), wh.raw_feed_tables(), wh.load_runs, wh.file_load_history, wh.load_errors
     )

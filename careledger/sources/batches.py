@@ -7,8 +7,6 @@ untagged documents always survive.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,8 +57,3 @@ def batch_replace(raw: DataFrame, new_batch: DataFrame, tag: str) -> DataFrame:
         new_batch.select("source_collection", "source_id"), ["source_collection", "source_id"], "left_anti"
     )
     return kept.unionByName(new_batch.select(*raw.columns))
-
-
-def restamp(docs: DataFrame, extracted_at: dt.datetime) -> DataFrame:
-    """The documents with a new extraction time, as a fresh load of the same batch."""
-    return docs.withColumn("extracted_at", F.lit(extracted_at).cast("timestamp"))
