@@ -45,7 +45,9 @@ _BREAK, _NULL = b"\xff", b"\xfe"  # never part of UTF-8 text
 PACKED_BYTES = 1 << 20
 CHUNK_DOCUMENTS = 4096
 DECODED_ROWS = 500  # documents that a task hands back at a time
-WORD_LISTS = 64  # lists of words that a chunk sends out
+WORD_LISTS = 64  # lists of words that a chunk sends out, at least
+_SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACES = re.compile(f"[{_SPACES}]{{1000}}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -69,22 +71,46 @@ def cut(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
-def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", id_column: str = "doc_id") -> DataFrame:
+def word_ids(encoder: tiktoken.Encoding, word: str) -> list[int]:
+    """The ids of one word.
+
+    White space alone is one match of the split pattern.  It is encoded as
+    such, since searching a very long run for matches makes the library fail.
+    """
+    return encoder.encode_ordinary(word) if word.strip(_SPACES) else encoder._encode_single_piece(word) if word else []
+
+
+def text_length(encoder: tiktoken.Encoding, text: str) -> int:
+    """The number of ids of a whole text."""
+    if _LONG_SPACES.search(text):
+        return sum(len(word_ids(encoder, word)) for word in cut(text))
+    return len(encoder.encode_ordinary(text))
+
+
+def lists_for(documents: int) -> int:
+    """How many lists of words suit a corpus: the words of one list are encoded, and held, together."""
+    return max(WORD_LISTS, documents // CHUNK_DOCUMENTS)
+
+
+def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", id_column: str = "doc_id", word_lists: int = WORD_LISTS) -> DataFrame:
     """``documents`` with ``token_ids`` (array of int): the ids of each whole text.
 
     A null or empty text has no ids.  ``id_column`` only groups documents that
-    stand together into chunks; it may repeat or be null.  All columns stay,
-    but a column named ``token_ids`` is replaced.
+    stand together into chunks; it may be of any type, repeat or be null.  All
+    columns stay, but a column named ``token_ids`` is replaced.  Pass
+    :func:`lists_for` as ``word_lists`` for a large corpus: words are encoded in
+    at most so many tasks.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(ranks)
     kept = documents.drop("token_ids")
-    without_id = -1 - F.pmod(F.xxhash64(text), F.lit(997))
-    chunk = F.coalesce(F.floor(F.col(id_column) / CHUNK_DOCUMENTS).cast("long"), without_id)
+    without_id = -1 - F.pmod(F.xxhash64(text), F.lit(16 * word_lists))
+    number = F.col(id_column).cast("string").try_cast("long")
+    chunk = F.coalesce(F.floor(number / CHUNK_DOCUMENTS).cast("long"), without_id)
     lists = kept.select(chunk.alias("chunk"), F.col(text).alias("text")).mapInArrow(
-        _distinct_words, "chunk long, bucket int, words binary"
+        _distinct_words(word_lists), "chunk long, bucket int, words binary"
     )
-    encoded = lists.repartition("bucket").mapInArrow(
+    encoded = lists.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _encode_words(shared), "chunk long, words binary, ids binary"
     )
     others = [F.col(f"`{c}`") for c in kept.columns if c != text]
@@ -108,50 +134,56 @@ def _by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.take(pa.array(np.argsort(batch["chunk"].to_numpy(), kind="stable")))
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_words(word_lists: int):
     """The distinct words of each run of documents of one chunk, in lists by word."""
-    seen: set[str] = set()
-    current, size = None, 0
-
-    def lists() -> pa.RecordBatch:
-        by_bucket: dict[int, list[bytes]] = {}
-        for word in seen:
-            encoded = word.encode()
-            by_bucket.setdefault(zlib.crc32(encoded) % WORD_LISTS, []).append(encoded)
-        packer = zstandard.ZstdCompressor()
-        return pa.record_batch(
-            {
-                "chunk": pa.array([current] * len(by_bucket), pa.int64()),
-                "bucket": pa.array(list(by_bucket), pa.int32()),
-                "words": pa.array([packer.compress(_BREAK.join(sorted(x))) for x in by_bucket.values()], pa.binary()),
-            }
-        )
 
-    for batch in _by_chunk(batches):
-        for chunk, text in zip(batch["chunk"].to_pylist(), batch["text"], strict=True):
-            if seen and (chunk != current or size > 2_000_000):
-                yield lists()
-                seen, size = set(), 0
-            current = chunk
-            found = cut(text.as_py() or "")
-            before = len(seen)
-            seen.update(found)
-            size += len(seen) - before
-    if seen:
-        yield lists()
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[str] = set()
+        current, size = None, 0
+
+        def lists() -> pa.RecordBatch:
+            by_bucket: dict[int, list[bytes]] = {}
+            for word in seen:
+                encoded = word.encode()
+                by_bucket.setdefault(zlib.crc32(encoded) % word_lists, []).append(encoded)
+            packer = zstandard.ZstdCompressor()
+            return pa.record_batch(
+                {
+                    "chunk": pa.array([current] * len(by_bucket), pa.int64()),
+                    "bucket": pa.array(list(by_bucket), pa.int32()),
+                    "words": pa.array([packer.compress(_BREAK.join(sorted(x))) for x in by_bucket.values()], pa.binary()),
+                }
+            )
+
+        for batch in _by_chunk(batches):
+            for chunk, text in zip(batch["chunk"].to_pylist(), batch["text"], strict=True):
+                if seen and (chunk != current or size > 2_000_000):
+                    yield lists()
+                    seen, size = set(), 0
+                current = chunk
+                found = cut(text.as_py() or "")
+                before = len(seen)
+                seen.update(found)
+                size += len(seen) - before
+        if seen:
+            yield lists()
+
+    return distinct
 
 
 def _encode_words(ranks):
     def encode_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = tokenizer(ranks.value), {}
+        encoder, known, current = tokenizer(ranks.value), {}, None
         packer, reader = zstandard.ZstdCompressor(), zstandard.ZstdDecompressor()
         for batch in batches:
             replies = []
-            for packed in batch["words"].to_pylist():
+            for bucket, packed in zip(batch["bucket"].to_pylist(), batch["words"].to_pylist(), strict=True):
+                if bucket != current:
+                    current, known = bucket, {}  # no other list holds these words
                 words = reader.decompress(packed).split(_BREAK)
                 for word in words:
                     if word not in known:
-                        known[word] = array("I", encoder.encode_ordinary(word.decode())).tobytes()
+                        known[word] = array("I", word_ids(encoder, word.decode())).tobytes()
                 ids = [known[word] for word in words]
                 lengths = np.fromiter(map(len, ids), np.uint32, len(ids))
                 replies.append(packer.compress((lengths // 4).astype(np.uint32).tobytes() + b"".join(ids)))

@@ -25,7 +25,8 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_folder: str |
     library, shows whether a corpus was encoded the same way.
     """
     ranks = bpe.read_ranks(bpe.ranks_path(tokenizer_folder))
-    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    encoded = bpe.encode(documents, ranks, word_lists=bpe.lists_for(documents.count())).drop("text")
     shared = spark.sparkContext.broadcast(ranks)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +164,7 @@ def encode_for_training(spark: SparkSession, documents: DataFrame, folder: str)
     """The documents' ids and tokens, checked to decode to the text they came from."""
     ranks = bpe.read_ranks(bpe.ranks_path())
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    encoded = bpe.encode(documents.select("doc_id", "text", digest.alias("digest")), ranks).drop("text")
+    encoded = bpe.encode(documents.select("doc_id", "text", digest.alias("digest")), ranks, word_lists=bpe.lists_for(documents.count())).drop("text")
     decoded = bpe.decode(encoded, ranks)
     same = F.sha2("decoded", 256) == F.col("digest")
     return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("round_trip"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careledger.llm.bpe import tokenizer
+from careledger.llm.bpe import text_length, tokenizer
 
 LENGTHS_PER_BLOCK = 1024
 
@@ -25,7 +25,7 @@ def lengths(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") -
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer(shared.value)
         for batch in batches:
-            counts = [len(encoder.encode_ordinary(x.as_py() or "")) for x in batch["text"]]
+            counts = [text_length(encoder, x.as_py() or "") for x in batch["text"]]
             yield pa.record_batch({"n_tokens": pa.array(counts, pa.int64())})
 
     return documents.select(F.col(text).alias("text")).mapInArrow(count, "n_tokens long")

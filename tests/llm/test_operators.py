@@ -43,6 +43,18 @@ def test_encoding_equals_the_tokenizer_library_and_decodes(documents, ranks):
         assert bytes(row.decoded).decode() == (row.text or "")
 
 
+def test_very_long_runs_are_encoded_and_counted(spark, ranks):
+    runs = [" " * 2_000_000 + "x", "a\n" + "\t " * 700_000, "-" * 1_000_000, " " * 1500 + "end"]
+    frame = spark.createDataFrame([(f"id {k}", text) for k, text in enumerate(runs)], "doc_id string, text string")
+    rows = bpe.decode(bpe.encode(frame, ranks, word_lists=70), ranks).collect()
+    assert {bytes(r.decoded).decode() for r in rows} == set(runs)
+    counts = sorted(r.n_tokens for r in token_counts.lengths(frame, ranks).collect())
+    assert counts == sorted(len(r.token_ids) for r in rows)
+    library = bpe.tokenizer(ranks)
+    assert next(r.token_ids for r in rows if r.doc_id == "id 3") == library.encode_ordinary(runs[3])
+    assert bpe.encode(frame.limit(0), ranks).count() == 0
+
+
 def test_token_totals_for_every_limit(spark, ranks):
     lengths = [0, 3, 3, 1500, 4000]
     frame = spark.createDataFrame([(x,) for x in lengths], "n_tokens long")
