@@ -5,12 +5,14 @@ from pyspark.sql import SparkSession
 # Settings every job of the warehouse expects.  Months and cutoffs are UTC
 # calendar months, so the session zone must be UTC; AQE re-plans joins from
 # runtime sizes (small dimensions become broadcasts) and splits skewed
-# partitions such as the rows of one very large clinic network.
+# partitions such as the rows of one very large clinic network.  Small Arrow
+# batches keep Python workers small where rows are large.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 
