@@ -165,6 +165,7 @@ def encode_for_training(spark: SparkSession, documents: DataFrame, folder: str)
     ranks = bpe.read_ranks(bpe.ranks_path())
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     encoded = bpe.encode(documents.select("doc_id", "text", digest.alias("digest")), ranks, word_lists=bpe.lists_for(documents.count())).drop("text")
-    decoded = bpe.decode(encoded, ranks)
+    # Written first: in one step, each task would need a Python worker for encoding and one for decoding.
+    decoded = bpe.decode(written(encoded), ranks)
     same = F.sha2("decoded", 256) == F.col("digest")
     return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("round_trip"))
