@@ -28,13 +28,27 @@ from careledger.functions import (
 )
 
 
-def _documents(raw: DataFrame, collection: str, fields: list[str], *others: str) -> DataFrame:
+# The document fields that staging reads.  All others, such as names, birth dates and note text, stay behind.
+DOCUMENT_FIELDS = {
+    "customers": ["customer_code", "customer_name", "region", "timezone", "active", "contract_start_date"],
+    "providers": ["provider_external_id", "customer_id", "display_name", "specialty", "active"],
+    "patients": ["patient_external_id", "customer_id", "primary_provider_id", "state", "active", "created_at"],
+    "programs": ["program_code", "program_name", "requires_device", "monthly_minimum_minutes", "active"],
+    "enrollments": ["patient_id", "customer_id", "provider_id", "program_id", "program_code", "status", "received_at", "status_updated_at"],
+    "consents": ["enrollment_id", "patient_id", "program_code", "status", "method", "requested_at", "completed_at"],
+    "timer_sessions": ["enrollment_id", "patient_id", "provider_id", "program_code", "duration_minutes", "session_date", "activity_type"],
+    "device_orders": ["enrollment_id", "patient_id", "customer_id", "program_code", "device_type", "status", "ordered_at", "status_updated_at"],
+    "coordinator_notes": ["enrollment_id", "patient_id", "customer_id", "note_type", "created_at"],
+}
+
+
+def _documents(raw: DataFrame, collection: str, *others: str) -> DataFrame:
     return raw.where(F.col("source_collection") == collection).select(
         *others,
         "source_id",
         "extracted_at",
         "source_updated_at",
-        json_fields(F.col("raw_doc"), fields).alias("d"),
+        json_fields(F.col("raw_doc"), DOCUMENT_FIELDS[collection]).alias("d"),
     )
 
 
@@ -59,9 +73,7 @@ _TAIL = ("extracted_at", "source_updated_at")
 
 def stg_customers(raw: DataFrame) -> DataFrame:
     """Clinics: codes, names, region, time zone, active flag, contract start date."""
-    docs = _documents(
-        raw, "customers", ["customer_code", "customer_name", "region", "timezone", "active", "contract_start_date"]
-    )
+    docs = _documents(raw, "customers")
     return docs.select(
         F.col("source_id").alias("customer_id"),
         _t("customer_code"),
@@ -76,7 +88,7 @@ def stg_customers(raw: DataFrame) -> DataFrame:
 
 def stg_providers(raw: DataFrame) -> DataFrame:
     """Care providers with their clinic and specialty."""
-    docs = _documents(raw, "providers", ["provider_external_id", "customer_id", "display_name", "specialty", "active"])
+    docs = _documents(raw, "providers")
     return docs.select(
         F.col("source_id").alias("provider_id"),
         _t("provider_external_id"),
@@ -90,9 +102,7 @@ def stg_providers(raw: DataFrame) -> DataFrame:
 
 def stg_patients(raw: DataFrame) -> DataFrame:
     """Patients without names or birth dates (those fields are never parsed)."""
-    docs = _documents(
-        raw, "patients", ["patient_external_id", "customer_id", "primary_provider_id", "state", "active", "created_at"]
-    )
+    docs = _documents(raw, "patients")
     return docs.select(
         F.col("source_id").alias("patient_id"),
         _t("patient_external_id"),
@@ -107,9 +117,7 @@ def stg_patients(raw: DataFrame) -> DataFrame:
 
 def stg_programs(raw: DataFrame) -> DataFrame:
     """Care programs with their device rule and monthly minimum minutes."""
-    docs = _documents(
-        raw, "programs", ["program_code", "program_name", "requires_device", "monthly_minimum_minutes", "active"]
-    )
+    docs = _documents(raw, "programs")
     return docs.select(
         F.col("source_id").alias("program_id"),
         _t("program_code"),
@@ -126,21 +134,7 @@ def stg_enrollments(raw: DataFrame, *others: str) -> DataFrame:
 
     ``others`` names further columns of ``raw`` to keep, such as a version.
     """
-    docs = _documents(
-        raw,
-        "enrollments",
-        [
-            "patient_id",
-            "customer_id",
-            "provider_id",
-            "program_id",
-            "program_code",
-            "status",
-            "received_at",
-            "status_updated_at",
-        ],
-        *others,
-    )
+    docs = _documents(raw, "enrollments", *others)
     return docs.select(
         *others,
         F.col("source_id").alias("enrollment_id"),
@@ -156,14 +150,11 @@ def stg_enrollments(raw: DataFrame, *others: str) -> DataFrame:
     )
 
 
-def stg_consents(raw: DataFrame) -> DataFrame:
-    """Consents per enrollment with status, method and request/completion times."""
-    docs = _documents(
-        raw,
-        "consents",
-        ["enrollment_id", "patient_id", "program_code", "status", "method", "requested_at", "completed_at"],
-    )
+def stg_consents(raw: DataFrame, *others: str) -> DataFrame:
+    """Consents per enrollment with status, method and request/completion times; ``others`` as in :func:`stg_enrollments`."""
+    docs = _documents(raw, "consents", *others)
     return docs.select(
+        *others,
         F.col("source_id").alias("consent_id"),
         _t("enrollment_id"),
         _t("patient_id"),
@@ -178,11 +169,7 @@ def stg_consents(raw: DataFrame) -> DataFrame:
 
 def stg_timer_sessions(raw: DataFrame) -> DataFrame:
     """Timed care sessions; zero and negative minutes are kept, quoted numbers cast."""
-    docs = _documents(
-        raw,
-        "timer_sessions",
-        ["enrollment_id", "patient_id", "provider_id", "program_code", "duration_minutes", "session_date", "activity_type"],
-    )
+    docs = _documents(raw, "timer_sessions")
     return docs.select(
         F.col("source_id").alias("timer_session_id"),
         _t("enrollment_id"),
@@ -196,23 +183,11 @@ def stg_timer_sessions(raw: DataFrame) -> DataFrame:
     )
 
 
-def stg_device_orders(raw: DataFrame) -> DataFrame:
-    """Monitoring device orders without tracking references."""
-    docs = _documents(
-        raw,
-        "device_orders",
-        [
-            "enrollment_id",
-            "patient_id",
-            "customer_id",
-            "program_code",
-            "device_type",
-            "status",
-            "ordered_at",
-            "status_updated_at",
-        ],
-    )
+def stg_device_orders(raw: DataFrame, *others: str) -> DataFrame:
+    """Monitoring device orders without tracking references; ``others`` as in :func:`stg_enrollments`."""
+    docs = _documents(raw, "device_orders", *others)
     return docs.select(
+        *others,
         F.col("source_id").alias("device_order_id"),
         _t("enrollment_id"),
         _t("patient_id"),
@@ -228,7 +203,7 @@ def stg_device_orders(raw: DataFrame) -> DataFrame:
 
 def stg_coordinator_notes(raw: DataFrame) -> DataFrame:
     """Coordinator notes as metadata only: no note text, no coordinator name."""
-    docs = _documents(raw, "coordinator_notes", ["enrollment_id", "patient_id", "customer_id", "note_type", "created_at"])
+    docs = _documents(raw, "coordinator_notes")
     return docs.select(
         F.col("source_id").alias("coordinator_note_id"),
         _t("enrollment_id"),

@@ -14,12 +14,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.operators import history, quality, reports
+from careledger.operators import followup, history, quality, reports
+from careledger.plans import changes
 from careledger.plans import checks as declared
 from careledger.plans import loads
-from careledger.plans.warehouse import Sources, Warehouse, build, ingest, published_tables
+from careledger.plans.warehouse import DEFAULT_RUN_TIME, Sources, Warehouse, build, ingest, published_tables
 from careledger.session import checkpoint_dir, configure
-from careledger.sources import archive, audit, batches, csv_files, export, feeds
+from careledger.sources import archive, audit, batches, csv_files, export, feeds, masking
 
 
 def sources(spark: SparkSession, folder: str) -> Sources:
@@ -270,6 +271,73 @@ def kpi_timer_utilization(spark, folder):
     return reports.kpi_timer_utilization(warehouse(spark, folder).patient_month)
 
 
+# -- follow-up lists ---------------------------------------------------------------
+
+
+def billable_coverage(spark, folder):
+    """The payer coverage on record at the end of each billable patient-month."""
+    wh = warehouse(spark, folder)
+    return followup.billable_coverage(wh.billable_activity, wh.stg.vob_files)
+
+
+def care_gaps(spark, folder, last_month: dt.date | None = None):
+    """Runs of months without timed care for actively enrolled patients, through ``last_month``."""
+    if last_month is None:
+        raise ValueError("last_month is required")
+    wh = warehouse(spark, folder)
+    wh.replay_together("enrollments", "timer_sessions", "programs")
+    return followup.care_gaps(wh.latest_enrollment(), wh.monthly_activity(), wh.stg.programs, last_month)
+
+
+def intake_journey(spark, folder):
+    """How far every rostered patient has come from upload to care."""
+    wh = warehouse(spark, folder)
+    wh.replay_together("enrollments", "consents", "timer_sessions")
+    stg = wh.stg
+    return followup.intake_journey(stg.customer_roster_uploads, stg.vob_files, stg.enrollments, stg.consents, stg.timer_sessions)
+
+
+def status_at_month_end(spark, folder):
+    """Every patient-month by the statuses that held when it ended."""
+    wh = warehouse(spark, folder)
+    mart = wh.patient_month
+    own = F.col("file_path").rlike("^mongo/(enrollments|consents|device_orders)/")
+    versions = wh.materialize("status_history", archive.document_versions(wh.sources.lines.where(own), wh.archive_files), ["source_collection"])
+    return history.status_at_month_end(mart, versions)
+
+
+# -- changes to a running warehouse ---------------------------------------------------
+
+
+def network_onboarding(spark, folder, root: str | None = None):
+    """Load a joining network's stored files on top of the current tables and rebuild the marts."""
+    files = _files(spark, folder, "archive_files"), _files(spark, folder, "feed_files")
+    return changes.onboard_network(warehouse(spark, folder), *files, _root(spark, root, "onboarding"))
+
+
+def customer_offboarding(spark, folder, customer_id: str | None = None, root: str | None = None):
+    """Take a departing clinic out of the archive and feed files."""
+    if customer_id is None:
+        raise ValueError("customer_id is required")
+    return changes.remove_customer(sources(spark, folder), customer_id, _root(spark, root, "offboarding"))
+
+
+def patient_month_refresh(spark, folder, day: dt.date | None = None, root: str | None = None):
+    """Bring the patient-month mart up to date after one day's archive files."""
+    if day is None:
+        raise ValueError("day is required")
+    return changes.refresh_patient_months(sources(spark, folder), day, _root(spark, root, "refresh"))
+
+
+def masked_raw_copy(spark, folder):
+    """Copy all raw documents and feed records for use outside production."""
+    wh = warehouse(spark, folder)
+    masked = masking.masked_documents(wh.raw_docs).unionByName(masking.masked_records(wh.sources.feed_records(), wh.feed_outcomes))
+    copy = wh.materialize("masked", masked, ["source"])
+    masking.check_fields(copy)
+    return copy
+
+
 # -- table checks -------------------------------------------------------------------
 
 
@@ -417,6 +485,14 @@ def archive_export_round_trip(spark, folder, archive_date: dt.date | None = None
     return export.round_trip(spark, warehouse(spark, folder).raw_docs, _root(spark, root, "round-trip"), archive_date, extracted_at)
 
 
+def table_archive(spark, folder, tables: tuple[str, ...] = (), archive_date: dt.date | None = None, root: str | None = None):
+    """Archive typed tables of the folder as dated document snapshots."""
+    if not tables or archive_date is None:
+        raise ValueError("tables and archive_date are required")
+    read = {name: _files(spark, folder, name) for name in tables}
+    return export.archive_tables(spark, read, _root(spark, root, "tables"), archive_date, DEFAULT_RUN_TIME)
+
+
 def batch_delete(spark, folder, tag: str | None = None):
     if tag is None:
         raise ValueError("tag is required")

@@ -67,12 +67,20 @@ class Warehouse:
     whole raw document table is there already.
     """
 
-    def __init__(self, sources: Sources, run_time: dt.datetime = DEFAULT_RUN_TIME, store: str | None = None):
+    def __init__(self, sources: Sources | None, run_time: dt.datetime = DEFAULT_RUN_TIME, store: str | None = None):
         self.sources = sources
         self.run_time = run_time
         self.store = store.rstrip("/") if store else None
         self._documents: dict[str, DataFrame] = {}
 
+    @classmethod
+    def over_raw(cls, documents: DataFrame, raw_feeds: dict[str, DataFrame], store: str | None = None) -> "Warehouse":
+        """A warehouse over raw tables that are loaded already; it has no sources to load from."""
+        wh = cls(None, store=store)
+        wh.raw_docs = documents.select(*archive.RAW_COLUMNS)
+        wh.raw_vob, wh.raw_billing, wh.raw_roster = (raw_feeds[spec.table_name] for spec in feeds.FEEDS)
+        return wh
+
     def materialize(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as Parquet under the store and return the table read back (``df`` itself without a store)."""
         if self.store is None:
