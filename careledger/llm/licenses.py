@@ -12,6 +12,7 @@ General Public License.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -30,18 +31,18 @@ LICENSES = [
     ("agpl-3.0", r"agpl-3\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/agpl(-3\.0)?", "affero", r"(gnu )?affero general public license,?( (version|v)\.? ?3(\.0)?)?"),
     ("agpl-1.0", r"agpl-1\.0(-only|-or-later)?", "affero.org", r"affero\.org/oagpl", "affero", r"affero general public license,? (version|v)\.? ?1"),
     ("lgpl-3.0", r"lgpl-3\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/lgpl(-3\.0)?", "lesser", r"(gnu )?lesser general public license,? (version|v)\.? ?3(\.0)?"),
-    ("lgpl-2.1", r"lgpl-2\.1(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/old-licenses/lgpl-2\.1", "lesser", r"(gnu )?lesser general public license,? (version|v)\.? ?2\.1"),
+    ("lgpl-2.1", r"lgpl-2\.1(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/(old-licenses/)?lgpl-2\.1", "lesser", r"(gnu )?lesser general public license,? (version|v)\.? ?2\.1"),
     ("lgpl", r"lgpl", "gnu.org", r"gnu\.org/copyleft/lesser", "lesser", r"(gnu )?lesser general public license"),
-    ("lgpl-2.0", r"lgpl-2\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/old-licenses/lgpl-2\.0", "library general license", r"(gnu )?library general public license"),
+    ("lgpl-2.0", r"lgpl-2\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/(old-licenses/)?lgpl-2\.0", "library general license", r"(gnu )?library general public license"),
     ("gpl-3.0", r"gpl-3\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/gpl(-3\.0)?", "general public license", r"(gnu )?general public license,? (version|v)\.? ?3(\.0)?"),
-    ("gpl-2.0", r"gpl-2\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/old-licenses/gpl-2\.0", "general public license", r"(gnu )?general public license,? (version|v)\.? ?2(\.0)?"),
-    ("gpl-1.0", r"gpl-1\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/old-licenses/gpl-1\.0", "general public license", r"(gnu )?general public license,? (version|v)\.? ?1(\.0)?"),
+    ("gpl-2.0", r"gpl-2\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/(old-licenses/)?gpl-2\.0", "general public license", r"(gnu )?general public license,? (version|v)\.? ?2(\.0)?"),
+    ("gpl-1.0", r"gpl-1\.0(-only|-or-later)?\+?", "gnu.org", r"gnu\.org/licenses/(old-licenses/)?gpl-1\.0", "general public license", r"(gnu )?general public license,? (version|v)\.? ?1(\.0)?"),
     ("gfdl-1.3", r"gfdl-1\.3(-only|-or-later)?", "gnu.org", r"gnu\.org/licenses/fdl(-1\.3)?", "free documentation license", r"(gnu )?free documentation license,? (version|v)\.? ?1\.3"),
-    ("gfdl-1.2", r"gfdl-1\.2(-only|-or-later)?", "gnu.org", r"gnu\.org/licenses/old-licenses/fdl-1\.2", "free documentation license", r"(gnu )?free documentation license,? (version|v)\.? ?1\.2"),
+    ("gfdl-1.2", r"gfdl-1\.2(-only|-or-later)?", "gnu.org", r"gnu\.org/licenses/(old-licenses/)?fdl-1\.2", "free documentation license", r"(gnu )?free documentation license,? (version|v)\.? ?1\.2"),
     ("apache-2.0", r"apache-2\.0", "apache.org", r"apache\.org/licenses/license-2\.0", "apache", r"apache( software)? license,? ?(version|v)?\.? ?2(\.0)?"),
     ("apache-1.1", r"apache-1\.1", "apache.org", r"apache\.org/licenses/license-1\.1", "apache", r"apache( software)? license,? ?(version|v)?\.? ?1\.1"),
     ("apache-1.0", r"apache-1\.0", "apache.org", r"apache\.org/licenses/license-1\.0", "apache", r"apache( software)? license,? ?(version|v)?\.? ?1\.0"),
-    ("mit-0", r"mit-0", "mit-0", r"github\.com/aws/mit-0", "no attribution", r"mit no attribution( license)?"),
+    ("mit-0", r"mit-0", "mit-0", r"github\.com/aws/mit-0|opensource\.org/licen[sc]es?/mit-0", "no attribution", r"mit no attribution( license)?"),
     ("mit", r"mit", "opensource.org", r"opensource\.org/licen[sc]es?/mit", "permission is hereby granted", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("isc", r"isc", "opensource.org", r"opensource\.org/licen[sc]es?/isc", "isc licen", r"isc licen[sc]e"),
     ("bsd-4-clause", r"bsd-4-clause", "bsd-4", r"spdx\.org/licenses/bsd-4-clause", "bsd", r"(4|four)[- ]clause bsd|bsd[- ](4|four)[- ]clause|original bsd license"),
@@ -57,7 +58,7 @@ LICENSES = [
     ("epl-1.0", r"epl-1\.0", "eclipse.org", r"eclipse\.org/legal/epl-v10", "eclipse", r"eclipse public license,? ?-? ?(version|v)?\.? ?1(\.0)?"),
     ("edl-1.0", r"edl-1\.0", "eclipse.org", r"eclipse\.org/org/documents/edl-v10", "eclipse", r"eclipse distribution license"),
     ("cddl-1.1", r"cddl-1\.1", "cddl", r"glassfish\.java\.net/public/cddl\+gpl_1_1", "common development license", r"common development and distribution license( \(cddl\))?,? (version|v)?\.? ?1\.1"),
-    ("cddl-1.0", r"cddl-1\.0", "cddl", r"opensource\.org/licen[sc]es?/cddl-?1?", "common development license", r"common development and distribution license"),
+    ("cddl-1.0", r"cddl-1\.0", "cddl", r"opensource\.org/licen[sc]es?/cddl-?1?(\.0)?", "common development license", r"common development and distribution license"),
     ("cpl-1.0", r"cpl-1\.0", "cpl", r"opensource\.org/licen[sc]es?/cpl1?\.0", "common public license", r"common public license"),
     ("eupl-1.2", r"eupl-1\.2", "europa.eu", r"joinup\.ec\.europa\.eu/\S*eupl\S*1\.?2", "european union public", r"european union public licen[sc]e,? (version|v)?\.? ?1\.2"),
     ("eupl-1.1", r"eupl-1\.1", "europa.eu", r"joinup\.ec\.europa\.eu/\S*eupl\S*1\.?1", "european union public", r"european union public licen[sc]e"),
@@ -103,16 +104,31 @@ LICENSES = [
     ("upl-1.0", r"upl-1\.0", "oracle.com", r"oss\.oracle\.com/licenses/upl", "universal permissive", r"universal permissive license"),
     ("proprietary", r"licenseref-proprietary", "all-rights", r"all-rights-reserved", "all rights reserved", r"all rights reserved"),
 ]
-KINDS = {"tag": 1.0, "address": 0.95, "name": 0.9}  # how sure a detection of each kind is
+# Short names: label, keyword and pattern, in the same terms.
+SHORT_NAMES = [
+    ("agpl-3.0", "agpl", r"agpl(-| )?v? ?3(\.0)?"),
+    ("lgpl-3.0", "lgpl", r"lgpl(-| )?v? ?3(\.0)?"),
+    ("lgpl-2.1", "lgpl", r"lgpl(-| )?v? ?2\.1"),
+    ("gpl-3.0", "gpl", r"gpl(-| )?v? ?3(\.0)?"),
+    ("gpl-2.0", "gpl", r"gpl(-| )?v? ?2(\.0)?"),
+    ("apache-2.0", "apache", r"apache(-| )v?2(\.0)?"),
+    ("mpl-2.0", "mpl", r"mpl(-| )?v? ?2(\.0)?"),
+    ("epl-2.0", "epl", r"epl(-| )?v? ?2(\.0)?"),
+]
+KINDS = {"tag": 1.0, "address": 0.95, "name": 0.9, "short name": 0.85}  # how sure a detection of each kind is
+END = r"(?![a-z0-9]|[-.][0-9])"  # after an address, which a longer one could continue
 
 
 def rules() -> list[dict]:
     """The signature rules in order of priority: identifiers, then addresses, then names."""
-    tag = r"spdx-license-identifier:\s*"
+    # An identifier can be any part of the expression after the tag, such as "(MIT OR Apache-2.0)".
+    tagged = r"(?<![\w.+-])(?={0})(?<=spdx-license-identifier:[ \t\w.+()-]{{0,200}})(?:{0})(?![\w.+-])"
+    named = lambda pattern: rf"(?<!\w)(?:{pattern})(?!\w)".replace("[- ]", "(-| )").replace(" ", r"\s+").replace(r"\s+?", r"\s*")
     kinds = {
-        "tag": [(label, "spdx-license-identifier", f"{tag}{identifier}(?![\\w.+-])") for label, identifier, *_ in LICENSES],
-        "address": [(label, keywords, pattern) for label, _, keywords, pattern, *_ in LICENSES],
-        "name": [(label, keywords, rf"(?<!\w)(?:{pattern})(?!\w)".replace("[- ]", "(-| )").replace(" ", r"\s+").replace(r"\s+?", r"\s*")) for label, *_, keywords, pattern in LICENSES],
+        "tag": [(label, "spdx-license-identifier", tagged.format(identifier)) for label, identifier, *_ in LICENSES],
+        "address": [(label, keywords, f"(?:{pattern}){END}") for label, _, keywords, pattern, *_ in LICENSES],
+        "name": [(label, keywords, named(pattern)) for label, *_, keywords, pattern in LICENSES],
+        "short name": [(label, keywords, named(pattern)) for label, keywords, pattern in SHORT_NAMES],
     }
     found = [(label, kind, keywords, pattern) for kind, group in kinds.items() for label, keywords, pattern in group]
     return [
@@ -121,25 +137,50 @@ def rules() -> list[dict]:
     ]
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it, in a number of passes that grows with the logarithm of their count."""
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int"))
+
+    def further(totals: Column, k: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(totals, lambda x, at: combine(x, F.coalesce(F.get(totals, at - back), F.lit(0))))
+
+    return F.aggregate(passes, values, further)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _spans(text: Column, rule: Column) -> Column:
     """Start and end of every match of a rule, from the lengths of the matches and of what lies between them."""
     between = F.transform(F.split(text, rule["pattern"], -1), lambda x: F.length(x))
     matches = F.transform(F.regexp_extract_all(text, rule["pattern"], F.lit(0)), lambda x: F.length(x))
-    start = lambda k: F.aggregate(F.slice(between, 1, k + 1), F.lit(0), lambda a, x: a + x) + F.aggregate(F.slice(matches, 1, k), F.lit(0), lambda a, x: a + x)
-    return F.transform(matches, lambda length, k: F.struct(start(k).alias("start"), (start(k) + length).alias("end"), rule["place"].alias("place"), rule["label"].alias("label"), rule["sure"].alias("sure")))
+
+    def placed(found: Column) -> Column:
+        steps = F.transform(found["matches"], lambda _, k: F.get(found["between"], k) + F.coalesce(F.get(found["matches"], k - 1), F.lit(0)))
+        starts = _running(steps, lambda a, b: a + b)
+        return _once(starts, lambda starts: F.transform(found["matches"], lambda length, k: F.struct(
+            F.get(starts, k).alias("start"), (F.get(starts, k) + length).alias("end"), rule["place"].alias("place"), rule["label"].alias("label"), rule["sure"].alias("sure")
+        )))
+
+    return _once(F.struct(between.alias("between"), matches.alias("matches")), placed)
 
 
 def detections(text: Column) -> Column:
     """The detections in a lower-cased text that no other suppresses: ``start``, ``end``, ``place``, ``label``, ``sure``."""
     table = F.from_json(F.lit(json.dumps(rules())), "array<struct<place: int, label: string, sure: double, keywords: array<string>, pattern: string>>")
     found = F.flatten(F.transform(F.filter(table, lambda rule: F.forall(rule["keywords"], lambda x: F.contains(text, x))), lambda rule: _spans(text, rule)))
+    # In this order whatever suppresses a detection comes before it, so it is enough to know how far those before it reach.
+    ordered = F.array_sort(F.transform(found, lambda x: F.struct(x["start"], (-x["end"]).alias("back"), x["place"], x.alias("found"))))
 
-    def suppressed(x: Column, y: Column) -> Column:
-        longer = y["end"] - y["start"] > x["end"] - x["start"]
-        same = y["end"] - y["start"] == x["end"] - x["start"]
-        return (y["start"] <= x["start"]) & (y["end"] >= x["end"]) & (longer | same & (y["place"] < x["place"]))
+    def unsuppressed(rows: Column) -> Column:
+        reach = _running(F.transform(rows, lambda x: x["found"]["end"]), F.greatest)
+        kept = _once(reach, lambda reach: F.filter(rows, lambda x, k: F.coalesce(F.get(reach, k - 1), F.lit(-1)) < x["found"]["end"]))
+        return F.transform(kept, lambda x: x["found"])
 
-    return F.filter(found, lambda x: ~F.exists(found, lambda y: suppressed(x, y)))
+    return _once(ordered, unsuppressed)
 
 
 def scan(documents: DataFrame, text: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -159,6 +160,33 @@ def test_licenses_are_found_across_line_breaks(spark):
     assert [r.labels for r in rows] == list(wrapped.values())
 
 
+def test_license_addresses_and_short_names_give_their_own_label(spark):
+    marks = {
+        "gnu.org/licenses/gpl-2.0.html": "gpl-2.0", "gnu.org/licenses/lgpl-2.1.html": "lgpl-2.1", "gnu.org/licenses/gpl-3.0.en.html": "gpl-3.0",
+        "opensource.org/licenses/mit-0": "mit-0", "opensource.org/licenses/MIT.": "mit", "under GPLv3": "gpl-3.0", "GPL v2 or later": "gpl-2.0", "MPL 2.0": "mpl-2.0",
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": "apache-2.0,mit", "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2.0,mit",
+        "SPDX-License-Identifier: LGPL-2.1-only": "lgpl-2.1", "cecill.info/licences/licence_cecill_v2.1-en.html": "cecill-2.1",
+    }
+    rows = licenses.scan(texts(spark, *marks)).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(marks.values())
+
+
+def test_many_mentions_in_one_text_are_scanned(spark):
+    text = "GNU Lesser General Public License version 3, or the MIT License. " * 10_000
+    row = licenses.scan(texts(spark, text)).first()
+    assert (row.n_base, row.first_word, row.labels) == (20_000, 2, "gpl,lgpl-3.0,mit")
+
+
+def test_suppression_equals_comparing_all_detections(spark):
+    text = "see gnu lesser general public license, version 3.0 and affero general public license; gplv3 gpl-2.0, 3-clause bsd license, all rights reserved"
+    untagged = [rule for rule in licenses.rules() if rule["sure"] < 1 and all(x in text for x in rule["keywords"])]
+    found = [(m.start(), m.end(), rule["place"]) for rule in untagged for m in re.finditer(rule["pattern"], text)]
+    covers = lambda y, x: y != x and y[0] <= x[0] and y[1] >= x[1] and (y[1] - y[0] > x[1] - x[0] or y[2] < x[2])
+    expected = sorted(x for x in found if not any(covers(y, x) for y in found))
+    rows = spark.createDataFrame([(text,)], "text string").select(F.inline(licenses.detections(F.col("text")))).collect()
+    assert sorted((r.start, r.end, r.place) for r in rows) == expected and len(expected) < len(found)
+
+
 def test_languages_are_told_apart(spark):
     labelled = spark.createDataFrame([("the cat and the dog with that thing", "en"), ("der hund und die katze nicht ohne das ding", "de"), (None, "en"), ("x", None)], "text string, lang string")
     prototypes = language.learn(labelled)
