@@ -1,10 +1,11 @@
 """Benchmark passages in a corpus.
 
 A document is compared with every benchmark item through windows as long as
-the item.  Windows and items have SimHash fingerprints of their five-word
-shingles, and an index over blocks of the fingerprints' bits finds every item
-within a set number of differing bits; the pairs it finds are then compared
-shingle by shingle.
+the item.  Windows and items have SimHash fingerprints of their words, and an
+index over blocks of the fingerprints' bits finds every item within a set
+number of differing bits; the pairs it finds are then compared shingle by
+shingle.  One edited word in the middle of a short item changes too many
+shingles for that, so such items are also compared word by word.
 
 Only windows that can pass that last comparison are fingerprinted: those in
 which enough shingles occur anywhere in the benchmark.
@@ -25,6 +26,7 @@ from careledger.llm.columns import Words, run_hashes, schema_with, slices
 
 SHINGLE = 5
 SIMILARITY = 0.8
+EDITED_WORDS = 16  # from this length on, an item with one word put in, left out or replaced is found
 DISTANCE = 17  # differing bits; a pair at the least similarity has about 10, and rarely more than 17
 BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]  # first bit and width
 BLOCK_DISTANCE = DISTANCE // len(BLOCKS)  # some block of any pair within DISTANCE has no more differing bits
@@ -57,7 +59,8 @@ class Items:
         self.bags = [Counter(x.tolist()) for x in self.shingles]
         self.sizes = np.array([len(x) for x in self.shingles], np.int64)
         self.known = np.unique(hashes)
-        self.prints = np.array([_prints(_sums(x)[-1:])[0] for x in self.shingles], np.uint64)
+        self.words = [words.hash[words.first[row] : words.first[row] + words.counts[row]] for row in filled]
+        self.prints = np.array([_prints(_sums(x)[-1:])[0] for x in self.words], np.uint64)
         self.blocks = []
         for first, width in BLOCKS:
             flips = [sum(1 << k for k in x) for n in range(BLOCK_DISTANCE + 1) for x in combinations(range(width), n)]
@@ -77,6 +80,15 @@ class Items:
         return items[np.bitwise_count(self.prints[items] ^ fingerprint) <= DISTANCE]
 
 
+def _one_edit(item: np.ndarray, text: np.ndarray) -> bool:
+    """Whether ``text`` starts with the item, but for one word that is put in, left out or replaced."""
+    n = min(len(item), len(text))
+    same = item[:n] == text[:n]
+    first = n if same.all() else int(np.argmin(same))
+    rest = item[first:]
+    return any(np.array_equal(a, text[start : start + len(a)]) for a, start in ((rest, first + 1), (rest[1:], first), (rest[1:], first + 1)))
+
+
 def _passages(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, int, int, float]]:
     """Row, item, first word, differing bits and similarity of the best window for each item in each text."""
     words = Words(texts)
@@ -89,25 +101,34 @@ def _passages(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, int, in
     for row in np.unique(rows[shared]).tolist():
         first, last = np.searchsorted(rows, [row, row + 1])
         here, hits = hashes[first:last], np.concatenate(([0], np.cumsum(shared[first:last])))
+        text = words.hash[words.first[row] : words.first[row] + words.counts[row]]
         best: dict[int, tuple[float, int, int]] = {}
         sums = None
         for size in np.unique(items.sizes).tolist():
-            if size > len(here):
+            window = min(size, len(here))  # a shorter document is compared as a whole
+            editable = size + SHINGLE - 1 >= EDITED_WORDS
+            # At a similarity of s, two bags have s / (1 + s) of all their shingles in common; one edit changes at most five.
+            least = SIMILARITY / (1 + SIMILARITY) * (size + window)
+            if window < (size - 1 if editable else size) and window < SIMILARITY * size:
                 break
-            # Of two bags of one size, the common part is at least 2s / (1 + s) of each at a similarity of s.
-            enough = np.flatnonzero(hits[size:] - hits[:-size] >= 2 * SIMILARITY / (1 + SIMILARITY) * size - 1e-9)
+            enough = np.flatnonzero(hits[window:] - hits[: len(hits) - window] >= (min(least, size - SHINGLE) if editable else least) - 1e-9)
             if not len(enough):
                 continue
-            sums = _sums(here) if sums is None else sums
-            for start, fingerprint in zip(enough.tolist(), _prints(sums[enough + size] - sums[enough]), strict=True):
+            sums = _sums(text) if sums is None else sums
+            ends = np.minimum(enough + window + SHINGLE - 1, len(text))
+            for start, fingerprint in zip(enough.tolist(), _prints(sums[ends] - sums[enough]), strict=True):
                 candidates = items.within(fingerprint, size)
-                bag = Counter(here[start : start + size].tolist()) if len(candidates) else None
+                bag = Counter(here[start : start + window].tolist()) if len(candidates) else None
                 for item in candidates.tolist():
                     common = (bag & items.bags[item]).total()
-                    similarity = common / (2 * size - common)
+                    similarity, word = common / (size + window - common), start
+                    if similarity < SIMILARITY and editable:
+                        for word in (start, start + 1):
+                            if _one_edit(items.words[item], text[word:]):
+                                similarity = 1 - 1 / len(items.words[item])
+                                break
                     if similarity >= SIMILARITY and similarity > best.get(item, (0,))[0]:
-                        bits = int(np.bitwise_count(items.prints[item] ^ fingerprint))
-                        best[item] = (similarity, int(starts[first + start] - words.first[row]), bits)
+                        best[item] = (similarity, word, int(np.bitwise_count(items.prints[item] ^ fingerprint)))
         for item, (similarity, word, bits) in best.items():
             yield row, item, word, bits, similarity
 
@@ -126,8 +147,9 @@ def passages(documents: DataFrame, benchmark: DataFrame, text: str = "text", id_
 
     ``first_word`` is where the most similar window starts, counted from 0,
     ``differing_bits`` its fingerprint's distance and ``similarity`` the share
-    of five-word shingles in common, at least 0.8.  An item of fewer than five
-    words is found only where it is the whole document.  Null texts hold and
+    of five-word shingles in common, at least 0.8; where an item of at least
+    :data:`EDITED_WORDS` words has one edited word, it is the share of the others.
+    An item of fewer than five words is found only where it is the whole document.  Null texts hold and
     match nothing.  A benchmark larger than :data:`ITEMS_AT_ONCE` is compared
     in parts, each with the whole corpus.
     """

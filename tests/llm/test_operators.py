@@ -204,6 +204,25 @@ def test_benchmark_passages_survive_small_changes(spark):
     assert sorted(r.doc_id for r in contamination.without_passages(frame, benchmark).collect()) == [2, 3]
 
 
+def test_benchmark_items_with_one_edited_word_are_found(spark):
+    # Items and texts are made-up words.
+    random = np.random.default_rng(8)
+    prose = lambda n: [f"w{k}" for k in random.integers(0, 3000, n)]
+    items = {n: prose(n) for n in (16, 20, 30, 40, 60)}
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()] * 2, "item_id long, text string")
+    rows = []
+    for n, words in items.items():
+        for place in range(n):
+            for edited in ([*words[:place], "new", *words[place + 1 :]], [*words[:place], "new", *words[place:]], words[:place] + words[place + 1 :]):
+                rows += [(n, " ".join(edited)), (n, " ".join(prose(30) + edited + prose(5)))]
+        half = n // 2
+        rows += [(None, " ".join(prose(200))), (None, " ".join(words[:half] + prose(half)))]
+    frame = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.passages(frame, benchmark).collect()}
+    assert found == {(k, n) for k, (n, _) in enumerate(rows) if n}
+    assert contamination.passages(frame, benchmark.limit(0)).count() == 0
+
+
 def test_repeated_and_edited_lines_go(spark):
     edited = [SENTENCE.replace("six", "6"), SENTENCE.replace("one ", ""), SENTENCE + " more", SENTENCE.replace("two three", "three two")]
     frame = texts(spark, f"{SENTENCE}\n\nshort", "short\nshorter", *edited, None, "")
