@@ -150,3 +150,8 @@ def test_lines_that_only_begin_like_json_are_rejected(spark):
     parsed = archive.parse_lines(spark.createDataFrame(rows, archive.LINE_SCHEMA)).orderBy("line_number").collect()
     assert [row.reason for row in parsed] == [None] + [archive.BAD_JSON] * len(bad)
     assert parsed[0].raw_doc == '{"a":1}'
+
+
+def test_each_line_is_parsed_once(lines):
+    plan = archive.parse_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
