@@ -224,3 +224,11 @@ def test_restatement_lists_closed_months_that_differ(spark):
         ("p3", None, march, "ADDED", None, 0, None, True), ("p4", "RPM", march, "REMOVED", 0, None, False, None),
     ], key=str)
     assert history.readiness_restatement(now, now, april).count() == 0
+
+
+def test_stored_files_are_split_once(spark, scratch_dir, monkeypatch):
+    calls, split = [], archive.stored_lines
+    monkeypatch.setattr(archive, "stored_lines", lambda files: calls.append(1) or split(files))
+    files = spark.createDataFrame([("mongo/consents/date=2026-01-05/a.jsonl", bytearray(b"\n"))], "file_path string, content binary")
+    assert loads.load_archive_files(files, scratch_dir).count() == 1
+    assert len(calls) == 1
