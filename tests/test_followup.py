@@ -150,3 +150,20 @@ def test_a_joining_network_adds_to_the_marts(spark, data_dir, scratch_dir):
     assert {key: count for key, count in (((r.patient_month, r.customer_id, r.program_id, r.program_code), r.patient_count_before) for r in merged) if count} == {k: v for k, v in current.items() if v}
     assert sum(r.patient_count for r in merged) > sum(current.values())
     assert spark.read.parquet(f"{scratch_dir}/audit/load_runs").count() == 2
+
+
+def test_shared_tables_are_written_once(spark, scratch_dir, monkeypatch):
+    line = '{"source_id":"a","source_collection":"consents","extracted_at":"2026-01-05T02:00:00Z","raw_doc":{}}'
+    spark.createDataFrame([("mongo/consents/date=2026-01-05/a.jsonl", 1, line)], archive.LINE_SCHEMA).write.parquet(f"{scratch_dir}/snapshot_lines.parquet")
+    for spec, name in zip(feeds.FEEDS, ("vob_feed", "billing_feed", "roster_feed")):
+        columns = ", ".join(f"{c} string" for c in ("file_name", *spec.columns))
+        spark.createDataFrame([], f"{columns}, row_number int").write.parquet(f"{scratch_dir}/{name}.parquet")
+    written, write = [], Warehouse.materialize
+    monkeypatch.setattr(Warehouse, "materialize", lambda self, name, *rest: written.append(name) or write(self, name, *rest))
+    for job in (jobs.check_parent_consistency, jobs.observed_months):
+        written.clear()
+        job(spark, scratch_dir)
+        assert len([name for name in written if name.startswith("mongo_")]) == 1
+    written.clear()
+    jobs.readiness_restatement(spark, scratch_dir, DAY)
+    assert written.count("archive_files") == written.count("csv_billing_exports") == 1
