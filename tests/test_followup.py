@@ -167,3 +167,17 @@ def test_shared_tables_are_written_once(spark, scratch_dir, monkeypatch):
     written.clear()
     jobs.readiness_restatement(spark, scratch_dir, DAY)
     assert written.count("archive_files") == written.count("csv_billing_exports") == 1
+
+
+def test_archive_lines_are_parsed_once(spark, scratch_dir, monkeypatch):
+    lines = [
+        ("mongo/consents/date=2026-01-05/a.jsonl", 1, '{"source_id":"a","source_collection":"consents","extracted_at":"2026-01-05T02:00:00Z","raw_doc":{"v":1}}'),
+        ("mongo/consents/date=2026-01-12/a.jsonl", 1, '{"source_id":"a","source_collection":"consents","extracted_at":"2026-01-12T02:00:00Z","raw_doc":{"v":2}}'),
+        ("mongo/consents/date=2026-01-19/a.jsonl", 1, "{broken"),
+    ]
+    wh = Warehouse(Sources(spark.createDataFrame(lines, archive.LINE_SCHEMA), None, None, None), store=scratch_dir)
+    parsed, parse = [], archive.parse_lines
+    monkeypatch.setattr(archive, "parse_lines", lambda given: parsed.append("line" in given.columns) or parse(given))
+    assert [r.raw_doc for r in wh.raw_docs.collect()] == ['{"v":2}']
+    assert [r.status for r in wh.archive_outcomes.orderBy("file_path").collect()] == ["LOADED", "LOADED", "FAILED"]
+    assert parsed.count(True) == 1
