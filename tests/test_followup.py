@@ -181,3 +181,15 @@ def test_archive_lines_are_parsed_once(spark, scratch_dir, monkeypatch):
     assert [r.raw_doc for r in wh.raw_docs.collect()] == ['{"v":2}']
     assert [r.status for r in wh.archive_outcomes.orderBy("file_path").collect()] == ["LOADED", "LOADED", "FAILED"]
     assert parsed.count(True) == 1
+
+
+def test_a_mart_with_a_single_reader_is_not_written(spark, scratch_dir, monkeypatch):
+    documents = spark.createDataFrame([], "source_collection string, source_id string, extracted_at timestamp, source_updated_at timestamp, raw_doc string")
+    records = {spec.name: spark.createDataFrame([], ", ".join(f"{c} string" for c in ("file_name", "row_number", *spec.columns))) for spec in feeds.FEEDS}
+    wh = Warehouse.over_raw(documents, {spec.table_name: feeds.typed_records(spec, records[spec.name]) for spec in feeds.FEEDS}, store=scratch_dir)
+    written, write = [], Warehouse.materialize
+    monkeypatch.setattr(Warehouse, "materialize", lambda self, name, *rest: written.append(name) or write(self, name, *rest))
+    wh.billable_report
+    assert "mart_billable_activity" in written and not {"mart_patient_month", "stg_billing_exports"} & set(written)
+    # Once it is written, later models read the table.
+    assert wh.patient_month is wh.patient_month_once()
