@@ -189,7 +189,7 @@ def test_a_mart_with_a_single_reader_is_not_written(spark, scratch_dir, monkeypa
     wh = Warehouse.over_raw(documents, {spec.table_name: feeds.typed_records(spec, records[spec.name]) for spec in feeds.FEEDS}, store=scratch_dir)
     written, write = [], Warehouse.materialize
     monkeypatch.setattr(Warehouse, "materialize", lambda self, name, *rest: written.append(name) or write(self, name, *rest))
-    wh.billable_report
+    wh.utilization_report, wh.billable_report
     assert "mart_billable_activity" in written and not {"mart_patient_month", "stg_billing_exports"} & set(written)
     # Once it is written, later models read the table.
     assert wh.patient_month is wh.patient_month_once()
