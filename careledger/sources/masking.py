@@ -33,16 +33,26 @@ def token(value: Column, prefix: str = "nonprod:") -> Column:
     return F.when(inner == "", value).otherwise(F.concat(spaces(before), F.sha2(F.concat(F.lit(prefix), inner).cast("binary"), 256), spaces(after)))
 
 
+def _is_allowed(source: Column, name: Column) -> Column:
+    """Whether a source keeps a field: one lookup in a set of all pairs, however many fields there are."""
+    return F.concat(source, F.lit("/"), name).isin(*[f"{known}/{field}" for known, fields in ALLOWED.items() for field in fields])
+
+
 def _allowed(source: Column) -> Column:
     return F.coalesce(*[F.when(source == name, F.array(*map(F.lit, fields))) for name, fields in ALLOWED.items()])
 
 
+def _masked_id(value: Column) -> Column:
+    """The token of an id, or NULL if the value is no text; the text is read once, not for each use in :func:`token`."""
+    texts = F.array(F.try_variant_get(value, "$", "string"))
+    return F.get(F.transform(texts, lambda text: token(text).cast("variant")), F.lit(0))
+
+
 def masked_documents(raw: DataFrame) -> DataFrame:
     """Every raw document with the allowed fields only, as ``source, record_id, content``; other values stay as they are."""
     fields = F.from_json("raw_doc", "map<string, variant>")
-    kept = F.map_filter(fields, lambda name, _: F.array_contains(_allowed(F.col("source_collection")), name))
-    text = lambda value: F.try_variant_get(value, "$", "string")
-    masked = F.transform_values(kept, lambda name, value: F.when(name.isin(*PATIENT_FIELDS) & text(value).isNotNull(), token(text(value)).cast("variant")).otherwise(value))
+    kept = F.map_filter(fields, lambda name, _: _is_allowed(F.col("source_collection"), name))
+    masked = F.transform_values(kept, lambda name, value: F.when(name.isin(*PATIENT_FIELDS), F.coalesce(_masked_id(value), value)).otherwise(value))
     record_id = F.when(F.col("source_collection") == "patients", token(F.col("source_id"))).otherwise(F.col("source_id"))
     return raw.select(F.col("source_collection").alias("source"), record_id.alias("record_id"), F.to_json(masked).alias("content"))
 
@@ -61,6 +71,7 @@ def masked_records(records: dict[str, DataFrame], outcomes: DataFrame) -> DataFr
 def check_fields(copy: DataFrame) -> None:
     """Fail if a masked copy holds a field that it must not have."""
     other = F.array_except(F.json_object_keys("content"), _allowed(F.col("source")))
-    found = copy.select("source", F.explode(other).alias("field")).first()
-    if found is not None:
+    # An aggregate reads all files at once; looking for a first row would read them in growing steps.
+    found = copy.select("source", F.explode(other).alias("field")).agg(F.min("source").alias("source"), F.min_by("field", "source").alias("field")).first()
+    if found.source is not None:
         raise RuntimeError(f"The masked copy of {found.source} holds the field {found.field}")

@@ -94,6 +94,13 @@ def test_masked_documents_keep_allowed_fields_and_join(spark):
         masking.check_fields(copy.limit(1).withColumn("content", F.lit('{"first_name":"Ann"}')).withColumn("source", F.lit("patients")))
 
 
+def test_masking_reads_an_id_once(spark):
+    raw = spark.createDataFrame([("consents", "n1", '{"patient_id":5,"first_name":"Ann"}')], "source_collection string, source_id string, raw_doc string")
+    copy = masking.masked_documents(raw)
+    assert [r.content for r in copy.collect()] == ['{"patient_id":"' + hashlib.sha256(b"nonprod:5").hexdigest() + '"}']
+    assert copy._jdf.queryExecution().optimizedPlan().toString().count("try_variant_get") == 1
+
+
 def test_table_rows_become_documents_that_load(spark, scratch_dir):
     early, late = dt.datetime(1969, 12, 31, 23, 59, 59, 999900), dt.datetime(2024, 1, 31, 8, 30, 0, 125999)
     rows = [(10, 'say "{}"\n', 1.5, late), (9, None, float("nan"), early), (9, "é ", float("-inf"), None), (9, "", None, dt.datetime(2024, 1, 31))]
